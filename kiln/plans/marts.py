@@ -227,54 +227,64 @@ def pass_fail_rate(s: Silver) -> DataFrame:
     )
 
 
+ASC = "asc"  # ascending, NULL last
+DESC = "desc"  # descending, NULL first
+
+
 @dataclass(frozen=True)
 class Mart:
+    """A mart: its name, how to build it, and the order readers expect, as
+    ``(column, ASC | DESC)`` pairs."""
+
     name: str
     build: Callable[[Silver], DataFrame]
-    order: tuple[Column, ...]
+    order: tuple[tuple[str, str], ...]
+
+    def order_columns(self) -> list[Column]:
+        return [F.col(c).asc_nulls_last() if d == ASC else F.col(c).desc_nulls_first() for c, d in self.order]
 
     def sorted(self, s: Silver) -> DataFrame:
         df = self.build(s)
-        return df.orderBy(*self.order) if self.order else df
+        return df.orderBy(*self.order_columns()) if self.order else df
 
 
 MARTS: dict[str, Mart] = {
     m.name: m
     for m in (
-        Mart("student_overview", student_overview, (F.col("student_id").asc_nulls_last(),)),
+        Mart("student_overview", student_overview, (("student_id", ASC),)),
         Mart("students_with_no_payments", students_with_no_payments, ()),
         Mart("student_engagement", student_engagement, ()),
-        Mart("top_students_by_score", top_students_by_score, (F.col("average_score").desc_nulls_first(),)),
-        Mart("monthly_revenue_summary", monthly_revenue_summary, (F.col("payment_month").asc_nulls_last(),)),
-        Mart("top_students_by_spending", top_students_by_spending, (F.col("total_spent").desc_nulls_first(),)),
-        Mart("course_payments_summary", course_payments_summary, (F.col("total_revenue").desc_nulls_first(),)),
-        Mart("course_assessment_summary", course_assessment_summary, (F.col("avg_score").desc_nulls_first(),)),
-        Mart("payment_method_distribution", payment_method_distribution, (F.col("total_revenue").desc_nulls_first(),)),
+        Mart("top_students_by_score", top_students_by_score, (("average_score", DESC),)),
+        Mart("monthly_revenue_summary", monthly_revenue_summary, (("payment_month", ASC),)),
+        Mart("top_students_by_spending", top_students_by_spending, (("total_spent", DESC),)),
+        Mart("course_payments_summary", course_payments_summary, (("total_revenue", DESC),)),
+        Mart("course_assessment_summary", course_assessment_summary, (("avg_score", DESC),)),
+        Mart("payment_method_distribution", payment_method_distribution, (("total_revenue", DESC),)),
         Mart(
             "students_with_active_courses",
             students_with_active_courses,
-            (F.col("active_courses_count").desc_nulls_first(),),
+            (("active_courses_count", DESC),),
         ),
         Mart(
             "students_with_courses_not_attempted",
             students_with_courses_not_attempted,
-            (F.col("courses_not_attempted_count").desc_nulls_first(),),
+            (("courses_not_attempted_count", DESC),),
         ),
         Mart(
             "revenue_per_course",
             revenue_per_course,
-            (F.col("payment_month").asc_nulls_last(), F.col("total_revenue").desc_nulls_first()),
+            (("payment_month", ASC), ("total_revenue", DESC)),
         ),
         Mart(
             "dropout_rate_per_course",
             dropout_rate_per_course,
-            (F.col("dropout_rate_percentage").desc_nulls_first(),),
+            (("dropout_rate_percentage", DESC),),
         ),
-        Mart("total_spending_per_student", total_spending_per_student, (F.col("total_spent").desc_nulls_first(),)),
+        Mart("total_spending_per_student", total_spending_per_student, (("total_spent", DESC),)),
         Mart(
             "pass_fail_rate",
             pass_fail_rate,
-            (F.col("pass_rate_percentage").desc_nulls_first(), F.col("course_name").asc_nulls_last()),
+            (("pass_rate_percentage", DESC), ("course_name", ASC)),
         ),
     )
 }
