@@ -3,11 +3,18 @@
 Everything is a guarded native expression: a regular expression decides whether
 the text has an accepted shape, and only then is it converted, so ANSI mode never
 raises and no row is parsed by Python.
+
+Parsing is staged (:func:`typed_frame`): text is stripped in one projection and
+parsed in the next.  Catalyst keeps the two apart because each stripped value is
+read several times, so no string is stripped more than once.  Plain integers and
+ISO dates, by far the common case, take native casts after a shape check.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kiln.functions.text import strip
@@ -23,55 +30,80 @@ ISO_DATETIME_SPACE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([01][0-9]|2[0-3]):[0-5
 ISO_DATETIME_T = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
 US_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
 
+# The three ISO layouts share year-month-day in front, so one pattern recognises them all.
+ISO_ANY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?$"
 
-def parse_decimal(c: Column) -> Column:
-    """The exact decimal the text spells after edge stripping, rounded half up to
-    ten places; NULL for anything else or when it overflows ``decimal(28,10)``."""
-    s = strip(c)
+# Plain integers that fit a bigint without any decimal arithmetic.
+PLAIN_INT = r"^[+-]?[0-9]{1,18}$"
+
+ID = "id"
+DECIMAL = "decimal"
+DATE = "date"
+
+
+def decimal_from_stripped(s: Column) -> Column:
+    """Exact decimal of already-stripped text, rounded half up to ten places; NULL
+    unless the text is a plain number that fits ``decimal(28,10)``."""
     return F.when(s.rlike(NUMBER_PATTERN), s.try_cast(DECIMAL_TYPE))
 
 
-def parse_id(c: Column) -> Column:
-    """A whole number as ``bigint``: ``7``, ``7.0`` and `` 7 `` are 7, ``7.5`` is NULL."""
-    d = parse_decimal(c)
+def whole_from_decimal(d: Column) -> Column:
+    """The decimal as ``bigint`` when it is a whole number, else NULL."""
     return F.when(d == F.floor(d), d.cast("bigint"))
 
 
-def _checked_date(y: Column, m: Column, d: Column) -> Column:
-    """A date from its parts, NULL when the parts name no calendar day."""
+def id_from_stripped(s: Column) -> Column:
+    """A whole number as ``bigint`` from stripped text; plain digits take a fast path."""
+    return F.when(s.rlike(PLAIN_INT), s.cast("bigint")).otherwise(whole_from_decimal(decimal_from_stripped(s)))
+
+
+def date_from_parts(y: Column, m: Column, d: Column) -> Column:
+    """The calendar date named by year, month and day text, NULL when there is none."""
     y, m, d = y.cast("int"), m.cast("int"), d.cast("int")
     month_ok = y.between(1, 9999) & m.between(1, 12)
-    return F.when(
-        month_ok,
-        F.when(
-            d.between(1, 31) & (d <= F.dayofmonth(F.last_day(F.make_date(y, m, F.lit(1))))),
-            F.make_date(y, m, d),
-        ),
-    )
+    day_ok = d.between(1, 31) & (d <= F.dayofmonth(F.last_day(F.make_date(y, m, F.lit(1)))))
+    return F.when(month_ok, F.when(day_ok, F.make_date(y, m, d)))
+
+
+def date_from_stripped(s: Column) -> Column:
+    """Calendar date of stripped text in an accepted layout, else NULL.
+
+    ISO text, once its exact shape (including a valid time of day) is checked, is
+    read by Spark's native string-to-date cast, which validates the calendar day
+    and ignores the time.  ``M/d/yyyy`` is assembled from its parts.
+    """
+    iso = s.rlike(ISO_ANY) & ~s.startswith("0000")
+    us = date_from_parts(*[F.regexp_extract(s, US_DATE, i) for i in (3, 1, 2)])
+    return F.when(iso, s.try_cast("date")).when(s.rlike(US_DATE), us)
+
+
+def parse_decimal(c: Column) -> Column:
+    """The exact decimal the text spells after edge stripping (single-column form)."""
+    return decimal_from_stripped(strip(c))
+
+
+def parse_id(c: Column) -> Column:
+    """A whole number as ``bigint``: ``7``, ``7.0`` and `` 7 `` are 7, ``7.5`` is NULL."""
+    return id_from_stripped(strip(c))
 
 
 def parse_date(c: Column) -> Column:
     """Calendar date from the first layout matching the stripped text whole:
     ``yyyy-MM-dd``, ``yyyy-MM-dd HH:mm:ss``, ``yyyy-MM-ddTHH:mm:ss`` or ``M/d/yyyy``."""
-    s = strip(c)
-
-    def part(pattern: str, i: int) -> Column:
-        return F.regexp_extract(s, pattern, i)
-
-    return (
-        F.when(s.rlike(ISO_DATE), _checked_date(part(ISO_DATE, 1), part(ISO_DATE, 2), part(ISO_DATE, 3)))
-        .when(
-            s.rlike(ISO_DATETIME_SPACE),
-            _checked_date(part(ISO_DATETIME_SPACE, 1), part(ISO_DATETIME_SPACE, 2), part(ISO_DATETIME_SPACE, 3)),
-        )
-        .when(
-            s.rlike(ISO_DATETIME_T),
-            _checked_date(part(ISO_DATETIME_T, 1), part(ISO_DATETIME_T, 2), part(ISO_DATETIME_T, 3)),
-        )
-        .when(s.rlike(US_DATE), _checked_date(part(US_DATE, 3), part(US_DATE, 1), part(US_DATE, 2)))
-    )
+    return date_from_stripped(strip(c))
 
 
 def iso_date_text(c: Column) -> Column:
     """The text rewritten as ``yyyy-MM-dd``, NULL where it is not a date."""
     return F.date_format(parse_date(c), "yyyy-MM-dd")
+
+
+def typed_frame(df: DataFrame, kinds: Mapping[str, str], keep: Sequence[str] | None = None) -> DataFrame:
+    """``df`` with each column in ``kinds`` parsed as ``id``, ``decimal`` or ``date``.
+
+    Other columns pass through unchanged; ``keep`` limits and orders the output.
+    """
+    out_cols = list(keep) if keep is not None else list(df.columns)
+    stripped = df.select(*[(strip(F.col(c)) if c in kinds else F.col(c)).alias(c) for c in df.columns])
+    parse = {ID: id_from_stripped, DECIMAL: decimal_from_stripped, DATE: date_from_stripped}
+    return stripped.select(*[(parse[kinds[c]](F.col(c)) if c in kinds else F.col(c)).alias(c) for c in out_cols])

@@ -36,14 +36,18 @@ MISSING_TOKENS = (
     "-1.#QNAN",
 )
 
-# Characters for which Python's str.isspace() is true, as a regex class usable by
-# both Java regex and RE2: ASCII whitespace, the separators U+001C..U+001F,
-# NEL, no-break space, the Unicode space separators and line/paragraph separators.
-WHITESPACE_CLASS = (
-    r"[\x{9}-\x{d}\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
-    r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+# Characters for which Python's str.isspace() is true: ASCII whitespace, the
+# separators U+001C..U+001F, NEL, no-break space, the Unicode space separators,
+# and the line and paragraph separators.
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
 
+# The same set as a regular-expression class (Java regex and RE2 syntax).
+WHITESPACE_CLASS = "[" + "".join(f"\\x{{{ord(ch):x}}}" for ch in WHITESPACE) + "]"
+
 # Letters that carry case: upper, lower and title case.
 CASED = r"\p{Lu}\p{Ll}\p{Lt}"
 
@@ -55,12 +59,12 @@ def null_missing(c: Column) -> Column:
 
 def strip(c: Column) -> Column:
     """Remove Unicode whitespace at both ends, like Python's ``str.strip()``."""
-    return F.regexp_replace(c, f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+\\z", "")
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def is_blank(c: Column) -> Column:
     """True for NULL or text made only of Unicode whitespace (two-valued)."""
-    return c.isNull() | c.rlike(f"^{WHITESPACE_CLASS}*\\z")
+    return c.isNull() | (strip(c) == F.lit(""))
 
 
 def title(c: Column) -> Column:

@@ -9,6 +9,8 @@ measured below a bound, an ordinary shuffle join beyond it.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,25 +19,45 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def size_checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+@dataclass
+class Measured:
+    """A persisted frame together with its row count."""
 
-    The set is persisted and counted first, so the bound is a measured fact and the
-    later join reads the cached rows instead of recomputing them.
-    """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    return F.broadcast(kept) if kept.count() <= max_rows else kept
+    frame: DataFrame
+    rows: int
 
+    def joinable(self, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+        """The frame, marked for broadcast when its measured size is within ``max_rows``."""
+        return F.broadcast(self.frame) if self.rows <= max_rows else self.frame
 
-def orphans(refs: DataFrame, column: str, parent_keys: DataFrame, parent_column: str) -> DataFrame:
-    """Distinct non-NULL ``column`` values of ``refs`` that ``parent_keys`` lacks, as column ``ref``."""
-    wanted = refs.select(F.col(column).alias("ref")).where(F.col("ref").isNotNull()).distinct()
-    have = parent_keys.select(F.col(parent_column).alias("ref"))
-    return wanted.join(have, "ref", "left_anti")
 
+def measure(df: DataFrame) -> Measured:
+    """Persist ``df`` and count it, so later size decisions rest on a measured fact
+    and later joins read the cached rows instead of recomputing them."""
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    return Measured(kept, kept.count())
 
-def flag_members(df: DataFrame, column: str, keys: DataFrame, flag: str, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Add boolean ``flag``: true where ``df[column]`` is one of ``keys.ref``, else NULL."""
-    marked = keys.select("ref", F.lit(True).alias(flag))
-    small = size_checked_broadcast(marked, max_rows)
-    return df.join(small, df[column] == small["ref"], "left").drop("ref")
+
+def tagged_orphans(refs: DataFrame, columns: dict[str, str], parents: dict[str, DataFrame]) -> DataFrame:
+    """Orphan ids of several reference columns at once, as ``(tag, ref)`` rows.
+
+    ``columns`` maps each reference column to a tag and ``parents`` maps each tag
+    to its parent key set (column ``ref``).  One pass over the fact reads every
+    reference column, so all orphan sets of a table cost a single job.
+    """
+    cells = F.explode(F.array(*[F.struct(F.lit(tag).alias("tag"), F.col(c).alias("ref")) for c, tag in columns.items()]))
+    wanted = refs.select(cells.alias("cell")).select("cell.*").where(F.col("ref").isNotNull()).distinct()
+    have = None
+    for tag, keys_df in parents.items():
+        tagged = keys_df.select(F.lit(tag).alias("tag"), "ref")
+        have = tagged if have is None else have.unionByName(tagged)
+    return wanted.join(have, ["tag", "ref"], "left_anti")
+
+
+def flag_members(df: DataFrame, column: str, keys: DataFrame, flag: str) -> DataFrame:
+    """Add boolean ``flag``: true where ``df[column]`` is one of ``keys.ref``, else NULL.
+
+    ``keys`` is a small key set; mark it for broadcast only after measuring it
+    (see :func:`measure`)."""
+    marked = keys.select(F.col("ref").alias(f"_{flag}_ref"), F.lit(True).alias(flag))
+    return df.join(marked, df[column] == marked[f"_{flag}_ref"], "left").drop(f"_{flag}_ref")

@@ -33,23 +33,26 @@ def raw_column(raw: DataFrame, name: str) -> Column:
     return F.lit(None).cast("string")
 
 
-def typed_column(entity: Entity, name: str, value: Column) -> Column:
-    """``value`` parsed by the column's declared kind."""
-    if name in entity.id_columns:
-        return coerce.parse_id(value)
-    if name in entity.decimal_columns:
-        return coerce.parse_decimal(value)
-    if name in entity.date_columns:
-        return coerce.parse_date(value)
-    return value
-
-
-def prepare(raw: DataFrame, entity: Entity) -> DataFrame:
-    """Entity columns with missing tokens as NULL and typed columns parsed, plus the source position."""
-    return raw.select(
-        *[typed_column(entity, c, raw_column(raw, c)).alias(c) for c in entity.columns],
+RAW_PREFIX = "_raw_"
+
+
+def column_kinds(entity: Entity) -> dict[str, str]:
+    """How each typed column of ``entity`` is parsed."""
+    kinds = {c: coerce.ID for c in entity.id_columns}
+    kinds.update({c: coerce.DECIMAL for c in entity.decimal_columns})
+    kinds.update({c: coerce.DATE for c in entity.date_columns})
+    return kinds
+
+
+def prepare(raw: DataFrame, entity: Entity, keep_raw: tuple[str, ...] = ()) -> DataFrame:
+    """Entity columns with missing tokens as NULL and typed columns parsed, plus the
+    source position and, for each name in ``keep_raw``, the text as stored (``_raw_<name>``)."""
+    nulled = raw.select(
+        *[raw_column(raw, c).alias(c) for c in entity.columns],
+        *[F.col(c).alias(RAW_PREFIX + c) for c in keep_raw],
         *[F.col(c) for c in POSITION],
     )
+    return coerce.typed_frame(nulled, column_kinds(entity))
 
 
 def deduplicate(prepared: DataFrame, entity: Entity) -> DataFrame:
@@ -85,25 +88,24 @@ class Cleaned:
 
 
 def parent_key_sets(parents: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Primary keys of the clean parents, persisted because each fact tests against them."""
+    """Primary keys of the clean parents as column ``ref``, persisted because each fact tests against them."""
     out = {}
     for name, frame in parents.items():
         key = ENTITIES[name].key
-        out[name] = frame.select(key).persist(StorageLevel.MEMORY_AND_DISK)
+        out[name] = frame.select(F.col(key).alias("ref")).persist(StorageLevel.MEMORY_AND_DISK)
     return out
 
 
-def orphan_sets(prepared: DataFrame, entity: Entity, parent_keys: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Per reference column, the parsed ids the clean parent lacks (column ``ref``).
+def orphan_set(prepared: DataFrame, entity: Entity, parent_keys: Mapping[str, DataFrame]) -> keys.Measured:
+    """The parsed reference ids the clean parents lack, as ``(tag, ref)`` with the
+    parent entity's name as tag, persisted and counted.
 
     Taken over all parsed rows, a superset of the deduplicated ones: whether an id
-    is an orphan depends on the id alone, and this set needs no deduplication shuffle.
+    is an orphan depends on the id alone, so this needs no deduplication shuffle.
     """
-    out = {}
-    for column, parent in entity.parent_refs:
-        pkeys = parent_keys[parent]
-        out[column] = keys.orphans(prepared, column, pkeys, ENTITIES[parent].key)
-    return out
+    columns = {column: parent for column, parent in entity.parent_refs}
+    found = keys.tagged_orphans(prepared, columns, {p: parent_keys[p] for p in columns.values()})
+    return keys.measure(found)
 
 
 def clean_entity(raw: DataFrame, entity: Entity, parent_keys: Mapping[str, DataFrame] | None = None) -> Cleaned:
@@ -113,8 +115,10 @@ def clean_entity(raw: DataFrame, entity: Entity, parent_keys: Mapping[str, DataF
     if entity.parent_refs:
         if parent_keys is None:
             raise ValueError(f"{entity.name} needs the clean students and courses")
-        for column, orphan_ids in orphan_sets(prepared, entity, parent_keys).items():
-            rows = keys.flag_members(rows, column, orphan_ids, ORPHAN_FLAGS[column])
+        orphans = orphan_set(prepared, entity, parent_keys)
+        for column, parent in entity.parent_refs:
+            one_parent = keys.Measured(orphans.frame.where(F.col("tag") == parent).select("ref"), orphans.rows)
+            rows = keys.flag_members(rows, column, one_parent.joinable(), ORPHAN_FLAGS[column])
     return Cleaned(entity, R.apply_rules(rows, entity.columns, RULES[entity.name]))
 
 

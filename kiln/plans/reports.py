@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from kiln.functions import coerce, text
 from kiln.operators import dedup
 from kiln.operators.rules import ALIVE, DROP, HITS, REPAIR
-from kiln.plans.cleaning import POSITION, Silver, deduplicate, prepare, raw_column, typed_column
+from kiln.plans.cleaning import POSITION, RAW_PREFIX, Silver, deduplicate, prepare, raw_column
 from kiln.plans.entities import (
     ENTITIES,
     METHODS,
@@ -25,9 +25,6 @@ from kiln.plans.entities import (
     Entity,
 )
 
-RAW_PREFIX = "_raw_"
-
-
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
@@ -35,52 +32,53 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
 def deduplicated_with_raw(raw: DataFrame, entity: Entity, keep_raw: Sequence[str] = ()) -> DataFrame:
     """Coerced, deduplicated rows (methods normalised) that also carry chosen raw
     columns as stored, as ``_raw_<name>``."""
-    prepared = raw.select(
-        *[typed_column(entity, c, raw_column(raw, c)).alias(c) for c in entity.columns],
-        *[F.col(c).alias(RAW_PREFIX + c) for c in keep_raw],
-        *POSITION,
-    )
-    rows = dedup.keep_first(prepared, entity.key, POSITION)
+    rows = dedup.keep_first(prepare(raw, entity, tuple(keep_raw)), entity.key, POSITION)
     if entity.name == "payments":
         rows = rows.withColumn("method", text.normalize_method(F.col("method")))
     return rows
 
 
-def coerce_numeric_report(raws: Mapping[str, DataFrame]) -> DataFrame:
-    """Every numeric raw value with the exact decimal it parses to (NULL if none)."""
+def _unpivot(raws: Mapping[str, DataFrame], columns_of, value_name: str, cast: str | None) -> DataFrame:
+    """One row per (raw row, column): the text as stored and its parsed value.
+
+    Each table is read and parsed once; its columns are unpivoted with a single
+    ``explode`` rather than one scan per column.
+    """
     frames = []
     for name, raw in raws.items():
         entity = ENTITIES[name]
-        for c in entity.numeric_columns:
-            parsed = typed_column(entity, c, raw_column(raw, c)).cast(coerce.DECIMAL_TYPE)
-            frames.append(
-                raw.select(
-                    F.lit(name).alias("table_name"),
-                    *POSITION,
-                    F.lit(c).alias("column_name"),
-                    F.col(c).alias("raw_value"),
-                    parsed.alias("number"),
-                )
+        cols = columns_of(entity)
+        if not cols:
+            continue
+        typed = prepare(raw, entity, tuple(cols))
+        cells = F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(c).alias("column_name"),
+                        F.col(RAW_PREFIX + c).alias("raw_value"),
+                        (F.col(c).cast(cast) if cast else F.col(c)).alias(value_name),
+                    )
+                    for c in cols
+                ]
+            )
+        )
+        frames.append(
+            typed.select(F.lit(name).alias("table_name"), *POSITION, cells.alias("cell")).select(
+                "table_name", *POSITION, "cell.*"
             )
+        )
     return union_all(frames).distinct()
 
 
+def coerce_numeric_report(raws: Mapping[str, DataFrame]) -> DataFrame:
+    """Every numeric raw value with the exact decimal it parses to (NULL if none)."""
+    return _unpivot(raws, lambda e: e.numeric_columns, "number", coerce.DECIMAL_TYPE)
+
+
 def coerce_dates_report(raws: Mapping[str, DataFrame]) -> DataFrame:
     """Every raw date value with the calendar date it parses to (NULL if none)."""
-    frames = []
-    for name, raw in raws.items():
-        entity = ENTITIES[name]
-        for c in entity.date_columns:
-            frames.append(
-                raw.select(
-                    F.lit(name).alias("table_name"),
-                    *POSITION,
-                    F.lit(c).alias("column_name"),
-                    F.col(c).alias("raw_value"),
-                    coerce.parse_date(raw_column(raw, c)).alias("date"),
-                )
-            )
-    return union_all(frames).distinct()
+    return _unpivot(raws, lambda e: e.date_columns, "date", None)
 
 
 def string_cleanup_report(students: DataFrame) -> DataFrame:
