@@ -79,7 +79,8 @@ def title(c: Column) -> Column:
     return F.array_join(
         F.transform(
             pieces,
-            lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.lower(F.substring(p, 2, 1 << 30))),
+            # The piece is lower-cased whole so context rules (a word-final sigma) see the letters before them.
+            lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.substring(F.lower(p), 2, 1 << 30)),
         ),
         "",
     )
