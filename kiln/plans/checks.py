@@ -92,3 +92,36 @@ def foreign_key_integrity(s: Silver) -> DataFrame:
                 missing = table.join(parent_keys, column, "left_anti").agg(F.count(F.lit(1)).alias("violations"))
                 frames.append(missing.select(F.lit(name).alias("table_name"), F.lit(check).alias("check_name"), "violations"))
     return union_all(frames)
+
+
+def as_raw_text(annotated: DataFrame, columns) -> DataFrame:
+    """Clean rows written back as raw text (dates as yyyy-MM-dd, numbers as plain
+    decimals, NULL kept), keeping their source positions."""
+    from kiln.operators.rules import ALIVE
+    from kiln.plans.cleaning import POSITION
+
+    def text(c: str):
+        dtype = dict(annotated.dtypes)[c]
+        return F.date_format(F.col(c), "yyyy-MM-dd") if dtype == "date" else F.col(c).cast("string")
+
+    return annotated.where(F.col(ALIVE)).select(*[text(c).alias(c) for c in columns], *POSITION)
+
+
+def reclean_stability(raws) -> DataFrame:
+    """Clean the raw tables, feed the clean rows back as raw text, clean again, and
+    count what the second pass keeps, drops and repairs per table."""
+    from kiln.operators.rules import ALIVE, DROP, HITS, REPAIR
+    from kiln.plans.cleaning import clean_tables
+
+    first = clean_tables(raws)
+    again = clean_tables({n: as_raw_text(c.annotated, c.entity.columns) for n, c in first.cleaned.items()})
+    frames = []
+    for name in ENTITIES:
+        one = first.cleaned[name].annotated.agg(F.count_if(F.col(ALIVE)).alias("clean_rows"))
+        two = again.cleaned[name].annotated.agg(
+            F.count_if(F.col(ALIVE)).alias("reclean_rows"),
+            F.coalesce(F.sum(F.size(F.filter(HITS, lambda h: h["action"] == DROP))), F.lit(0)).cast("bigint").alias("reclean_drops"),
+            F.coalesce(F.sum(F.size(F.filter(HITS, lambda h: h["action"] == REPAIR))), F.lit(0)).cast("bigint").alias("reclean_repairs"),
+        )
+        frames.append(one.crossJoin(two).select(F.lit(name).alias("table_name"), "*"))  # one-row aggregates
+    return union_all(frames)

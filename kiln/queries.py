@@ -192,3 +192,120 @@ def approx_distinct_payers_by_month(spark: SparkSession, tables_dir: str) -> Dat
 
 def approx_student_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_student_engagement(_silver(spark, tables_dir, ("enrollment", "assessment")))
+
+
+# Delivered files ----------------------------------------------------------------
+
+
+def _landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from kiln.sources.tables import table_path
+
+    return spark.read.parquet(table_path(tables_dir, "landing_files"))
+
+
+def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field of every delivered CSV data file, missing tokens as NULL."""
+    from kiln.sources import landing
+
+    return landing.csv_scan(_landing(spark, tables_dir))
+
+
+def file_checksums(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """MD5 and size of every delivered file."""
+    from kiln.sources import landing
+
+    return landing.checksums(_landing(spark, tables_dir))
+
+
+def ingest_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered file: entity, loaded or ignored, record count and checksum."""
+    from kiln.sources import landing
+
+    return landing.manifest(_landing(spark, tables_dir))
+
+
+def duplicate_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files delivered more than once with identical bytes."""
+    from kiln.sources import landing
+
+    return landing.duplicate_files(_landing(spark, tables_dir))
+
+
+def normalize_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Date-named columns of delivered records rewritten as ISO dates."""
+    from kiln.sources import landing
+
+    return landing.normalize_dates(_landing(spark, tables_dir))
+
+
+# Layered runs (write into a fresh catalog under the shared checkpoint folder) -----
+
+
+def bronze_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load delivered files into raw tables of a fresh catalog."""
+    from kiln import pipeline
+    from kiln.sinks.store import Catalog, work_root
+
+    return pipeline.bronze_load(spark, _landing(spark, tables_dir), Catalog(spark, work_root(spark, "bronze")))
+
+
+def silver_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean the raw tables into a fresh catalog, appending the audit records."""
+    from kiln import pipeline
+    from kiln.sinks.store import Catalog, work_root
+
+    return pipeline.silver_build(spark, read_raw(spark, tables_dir), Catalog(spark, work_root(spark, "silver")))
+
+
+def gold_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean the raw tables, then build and store all fifteen marts."""
+    from kiln import pipeline
+    from kiln.sinks.store import Catalog, work_root
+
+    catalog = Catalog(spark, work_root(spark, "gold"))
+    pipeline.silver_build(spark, read_raw(spark, tables_dir), catalog).collect()
+    return pipeline.gold_build(spark, catalog)
+
+
+def mart_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build and store the marts, then publish them to the target configured in the
+    session (``spark.kiln.publish.url``); without one, nothing is published."""
+    from kiln import pipeline
+    from kiln.sinks.store import Catalog, work_root
+
+    target = pipeline.target_from_conf(spark)
+    catalog = Catalog(spark, work_root(spark, "publish"))
+    if target is not None:
+        pipeline.silver_build(spark, read_raw(spark, tables_dir), catalog).collect()
+        pipeline.gold_build(spark, catalog).collect()
+    return pipeline.publish_marts(spark, catalog, target)
+
+
+def etl_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered files to stored (and, if configured, published) marts in a fresh catalog."""
+    from kiln import pipeline
+    from kiln.sinks.store import Catalog, work_root
+
+    catalog = Catalog(spark, work_root(spark, "etl"))
+    return pipeline.etl_run(spark, _landing(spark, tables_dir), catalog, pipeline.target_from_conf(spark))
+
+
+def audit_rerun_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean twice into one catalog: clean tables are replaced, audit records accumulate."""
+    from kiln import pipeline
+    from kiln.plans.entities import ENTITIES
+    from kiln.sinks.store import Catalog, work_root
+
+    catalog = Catalog(spark, work_root(spark, "rerun"))
+    raws = read_raw(spark, tables_dir)
+    rows = []
+    for run_no in (1, 2):
+        pipeline.silver_build(spark, raws, catalog).collect()
+        clean_rows = sum(catalog.read("clean", n).count() for n in ENTITIES)
+        rows.append((run_no, clean_rows, catalog.read_audit().count()))
+    return spark.createDataFrame(rows, "run_no int, clean_rows bigint, audit_records_total bigint")
+
+
+def reclean_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaning clean tables again keeps every row and drops nothing."""
+    return checks.reclean_stability(read_raw(spark, tables_dir))
