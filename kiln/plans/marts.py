@@ -211,11 +211,12 @@ def latest_attempts(assessment: DataFrame) -> DataFrame:
     return latest.withColumn("is_pass", F.col("score") >= PASS_SCORE)
 
 
-def pass_fail_rate(s: Silver) -> DataFrame:
-    per_course = latest_attempts(s.assessment).groupBy("course_id").agg(
+def pass_fail_by_course_name(latest: DataFrame, courses: DataFrame) -> DataFrame:
+    """Pass and fail counts per course name from each pair's latest attempt."""
+    per_course = latest.groupBy("course_id").agg(
         F.count_if(F.col("is_pass")).alias("_pass"), F.count_if(~F.col("is_pass")).alias("_fail")
     )
-    named = per_course.join(s.courses.select("course_id", "course_name"), "course_id")
+    named = per_course.join(courses.select("course_id", "course_name"), "course_id")
     per_name = named.groupBy("course_name").agg(
         F.sum("_fail").alias("failing_students"), F.sum("_pass").alias("passing_students")
     )
@@ -227,6 +228,10 @@ def pass_fail_rate(s: Silver) -> DataFrame:
     )
 
 
+def pass_fail_rate(s: Silver) -> DataFrame:
+    return pass_fail_by_course_name(latest_attempts(s.assessment), s.courses)
+
+
 ASC = "asc"  # ascending, NULL last
 DESC = "desc"  # descending, NULL first
 
