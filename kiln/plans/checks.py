@@ -113,8 +113,11 @@ def reclean_stability(raws) -> DataFrame:
     from kiln.operators.rules import ALIVE, DROP, HITS, REPAIR
     from kiln.plans.cleaning import clean_tables
 
+    from kiln.sinks.store import cut_lineage
+
     first = clean_tables(raws)
-    again = clean_tables({n: as_raw_text(c.annotated, c.entity.columns) for n, c in first.cleaned.items()})
+    # The second pass starts from stored first-pass rows rather than re-deriving them.
+    again = clean_tables({n: cut_lineage(as_raw_text(c.annotated, c.entity.columns)) for n, c in first.cleaned.items()})
     frames = []
     for name in ENTITIES:
         one = first.cleaned[name].annotated.agg(F.count_if(F.col(ALIVE)).alias("clean_rows"))
