@@ -142,7 +142,8 @@ def silver_build(spark: SparkSession, raws: Mapping[str, DataFrame], catalog: Ca
 
 
 def stored_silver(catalog: Catalog) -> StoredSilver:
-    return StoredSilver({n: catalog.read("clean", n) for n in ENTITIES})
+    """The committed clean tables, including rows merged in since the last full build."""
+    return StoredSilver({n: current_clean(catalog, n) for n in ENTITIES})
 
 
 # Mart layer --------------------------------------------------------------------
@@ -222,3 +223,113 @@ def etl_run(spark: SparkSession, landing: DataFrame, catalog: Catalog, target: J
     rows.append(("audit", AUDIT, sum(r["audit_records"] for r in silver)))
     rows += [("mart", r["mart_name"], r["row_count"]) for r in marts]
     return _summary(spark, rows, "layer string, table_name string, row_count bigint")
+
+
+# Incremental merge ---------------------------------------------------------------
+
+
+def current_clean(catalog: Catalog, name: str) -> DataFrame:
+    """A clean table as readers see it: the committed base plus every merged delta."""
+    base = catalog.read("clean", name)
+    deltas = catalog.read_parts("clean_delta", name, since=("clean", name))
+    return base if deltas is None else base.unionByName(deltas)
+
+
+def _quarantined_for_parents(catalog: Catalog, entity) -> DataFrame:
+    """Fact rows whose only fault was a missing parent, recovered from their audit
+    records (which hold the row as the foreign-key rule saw it, already typed)."""
+    from kiln.plans.entities import REASON_FK
+
+    audit = catalog.read_audit()
+    fields = []
+    for c in entity.columns:
+        kind = "bigint" if c in entity.id_columns else "decimal(28,10)" if c in entity.decimal_columns else "string"
+        fields.append(f"{c} {kind}")
+    parsed = audit.where((F.col("table_name") == entity.name) & (F.col("reason") == REASON_FK)).select(
+        F.from_json("rejected_data", ", ".join(fields)).alias("r")
+    )
+    typed = parsed.select(*[(F.col(f"r.{c}").cast("date") if c in entity.date_columns else F.col(f"r.{c}")).alias(c) for c in entity.columns])
+    return typed.distinct()
+
+
+def merge_deliveries(spark: SparkSession, base_raws: Mapping[str, DataFrame], landing: DataFrame, catalog: Catalog) -> DataFrame:
+    """Bring the committed clean tables up to date with newly delivered files.
+
+    Equal to cleaning old and new rows together, without rewriting untouched rows:
+
+    * a new row whose parsed key was already seen (in the base raw tables or an
+      earlier merge) is a silent duplicate, since earlier rows win;
+    * the first new row per unseen key is judged by the same ordered rules, with
+      foreign keys tested against the grown clean parents; its hits are appended
+      to the audit table;
+    * a fact row quarantined earlier only for a missing parent is admitted once
+      that parent has arrived.
+
+    Clean tables only gain rows, so each merge appends one delta per table and
+    commits all deltas together; merging the same files again adds nothing.
+    Returns ``table_name, clean_rows_before, clean_rows_after``.
+    """
+    from kiln.operators import keys as K
+    from kiln.plans.cleaning import _normalized, deduplicate, orphan_set, prepare
+    from kiln.plans.entities import ORPHAN_FLAGS, RULES
+
+    run_id, run_time = new_run()
+    before = {n: current_clean(catalog, n).count() for n in ENTITIES}
+    recs = L.records(landing).persist(StorageLevel.MEMORY_AND_DISK)
+    entries = []
+    pkeys = None
+    for name in DIMENSIONS + FACTS:
+        entity = ENTITIES[name]
+        seen_raw = base_raws[name].select(*entity.columns, *POSITION)
+        merged_raw = catalog.read_parts("raw_delta", name, since=("clean", name))
+        if merged_raw is not None:
+            seen_raw = seen_raw.unionByName(merged_raw)
+        arrived = L.entity_rows(recs, name, iso_dates=False)
+        new_raw = arrived.join(seen_raw.select(*POSITION).distinct(), list(POSITION), "left_anti")
+        seen_keys = prepare(seen_raw, entity).select(F.col(entity.key).alias("_seen")).distinct()
+        firsts = deduplicate(prepare(new_raw, entity), entity)
+        firsts = firsts.join(seen_keys, F.col(entity.key).eqNullSafe(F.col("_seen")), "left_anti")
+        rows = _normalized(entity, firsts)
+        if name in FACTS and pkeys is None:
+            parents = {n: spark.read.parquet(*_clean_paths(catalog, n, run_id)) for n in DIMENSIONS}
+            pkeys = parent_key_sets(parents)
+        if entity.parent_refs:
+            orphans = orphan_set(rows, entity, pkeys)
+            for column, parent in entity.parent_refs:
+                one = K.Measured(orphans.frame.where(F.col("tag") == parent).select("ref"), orphans.rows)
+                rows = K.flag_members(rows, column, one.joinable(), ORPHAN_FLAGS[column])
+        annotated = R.apply_rules(rows, entity.columns, RULES[name]).persist(StorageLevel.MEMORY_AND_DISK)
+        delta = R.survivors(annotated, entity.columns)
+        if entity.parent_refs:
+            pending = _quarantined_for_parents(catalog, entity)
+            held = current_clean(catalog, name).select(F.col(entity.key).alias("_held"))
+            pending = pending.join(held, F.col(entity.key) == F.col("_held"), "left_anti")
+            orphans = orphan_set(pending, entity, pkeys)
+            for column, parent in entity.parent_refs:
+                one = K.Measured(orphans.frame.where(F.col("tag") == parent).select("ref"), orphans.rows)
+                pending = K.flag_members(pending, column, one.joinable(), ORPHAN_FLAGS[column])
+            admitted = pending.where(
+                ~F.coalesce(F.col(ORPHAN_FLAGS["student_id"]), F.lit(False)) & ~F.coalesce(F.col(ORPHAN_FLAGS["course_id"]), F.lit(False))
+            ).select(*entity.columns)
+            delta = delta.unionByName(admitted)
+        catalog.write("raw_delta", name, run_id, new_raw)
+        catalog.write("clean_delta", name, run_id, delta)
+        catalog.write_audit(run_id, name, audit_records(R.hits(annotated, name, POSITION), run_id, run_time))
+        annotated.unpersist()
+        entries += [("raw_delta", name, run_id), ("clean_delta", name, run_id)]
+    entries.append(("audit", AUDIT, run_id))
+    catalog.commit(run_id, entries)
+    recs.unpersist()
+    if pkeys:
+        for frame in pkeys.values():
+            frame.unpersist()
+    rows = [(n, before[n], current_clean(catalog, n).count()) for n in ENTITIES]
+    return _summary(spark, rows, "table_name string, clean_rows_before bigint, clean_rows_after bigint")
+
+
+def _clean_paths(catalog: Catalog, name: str, run_id: str) -> list[str]:
+    """Paths of a clean table's committed base and deltas plus this run's own delta."""
+    versions = catalog.versions()
+    paths = [catalog.path("clean", name, versions[("clean", name)])]
+    paths += [catalog.path("clean_delta", name, v) for v in catalog.parts("clean_delta", name, since=("clean", name))]
+    return paths + [catalog.path("clean_delta", name, run_id)]

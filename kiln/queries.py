@@ -309,3 +309,15 @@ def audit_rerun_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reclean_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaning clean tables again keeps every row and drops nothing."""
     return checks.reclean_stability(read_raw(spark, tables_dir))
+
+
+def silver_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean the raw tables, then merge the delivered files into the clean tables
+    incrementally, equal to cleaning old and new rows together."""
+    from kiln import pipeline
+    from kiln.sinks.store import Catalog, work_root
+
+    catalog = Catalog(spark, work_root(spark, "merge"))
+    raws = read_raw(spark, tables_dir)
+    pipeline.silver_build(spark, raws, catalog).collect()
+    return pipeline.merge_deliveries(spark, raws, _landing(spark, tables_dir), catalog)

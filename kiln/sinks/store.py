@@ -92,6 +92,23 @@ class Catalog:
     def committed_runs(self, layer: str = "audit") -> list[str]:
         return sorted({r.run_id for r in self._log() if r.layer == layer})
 
+    def parts(self, layer: str, name: str, since: tuple[str, str] | None = None) -> list[str]:
+        """Committed versions of an append-only table, oldest first; with ``since``
+        (a ``(layer, name)``), only those committed after that table's current version,
+        so a full rebuild of the base supersedes the parts appended to the old one."""
+        log = self._log()
+        start = 0
+        if since is not None:
+            for i, r in enumerate(log):
+                if (r.layer, r.name) == since:
+                    start = i + 1
+        return [r.version for r in log[start:] if r.layer == layer and r.name == name]
+
+    def read_parts(self, layer: str, name: str, since: tuple[str, str] | None = None) -> DataFrame | None:
+        """The committed parts of an append-only table together, or None if there are none."""
+        paths = [self.path(layer, name, v) for v in self.parts(layer, name, since)]
+        return self.spark.read.parquet(*paths) if paths else None
+
     def has(self, layer: str, name: str) -> bool:
         return (layer, name) in self.versions()
 

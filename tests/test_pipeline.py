@@ -70,3 +70,38 @@ def test_bronze_keeps_missing_entities(spark, catalog):
 def test_reclean_is_stable(spark):
     for r in checks.reclean_stability(raw_frames(spark)).collect():
         assert r.reclean_rows == r.clean_rows and r.reclean_drops == 0
+
+
+def test_incremental_merge_equals_full_rebuild(spark, catalog):
+    from kiln.plans.cleaning import clean_tables
+    from kiln.sources import landing as L
+    from sql_compare import same
+
+    raws = raw_frames(spark)
+    # A made-up payment by student 98, who has not arrived yet: quarantined for now.
+    waiting = spark.createDataFrame([("30", "98", "10", "80", "2024-08-01", "Cash", "fixture/payments.csv", 12)], raws["payments"].schema)
+    raws = {**raws, "payments": raws["payments"].unionByName(waiting)}
+    pipeline.silver_build(spark, raws, catalog).collect()
+    # Deliveries made up for the test: students 98 and 99, a repeated student key that
+    # must lose, a course whose key was already seen, and a payment needing student 99.
+    files = [
+        ("landing/n/students/s.csv", "student_id,name,email,city,signup_date\n99,new one,n@example.com,Goa,2024-09-01\n1,Dup Key,d@example.com,Pune,2024-09-02\n98,Late Parent,l@example.com,Agra,2024-09-05\n"),
+        ("landing/n/courses/c.csv", "course_id,course_name,category,price,instructor\n12,Drawing,art,120,T3\n"),
+        ("landing/n/payments/p.csv", "payment_id,student_id,course_id,amount,payment_date,method\n20,99,10,75,2024-09-03,Cash\n2,1,10,60,2024-09-04,Cash\n"),
+    ]
+    landing = spark.createDataFrame(
+        [(p, None, len(c), bytearray(c.encode())) for p, c in files], "file_path string, modified timestamp, n_bytes bigint, content binary"
+    )
+    first = {r.table_name: (r.clean_rows_before, r.clean_rows_after) for r in pipeline.merge_deliveries(spark, raws, landing, catalog).collect()}
+    recs = L.records(landing)
+    full = clean_tables(
+        {n: raws[n].unionByName(L.entity_rows(recs, n, iso_dates=False)) for n in ENTITIES}
+    )
+    for n in ENTITIES:
+        assert same(pipeline.current_clean(catalog, n).collect(), full.clean(n).collect()), n
+    # Payment 20 is new; payment 30 is admitted now that student 98 exists.
+    assert first["payments"] == (3, 5) and first["students"] == (3, 5) and first["courses"] == (2, 2)
+    again = {r.table_name: (r.clean_rows_before, r.clean_rows_after) for r in pipeline.merge_deliveries(spark, raws, landing, catalog).collect()}
+    assert all(b == a for b, a in again.values())
+    pipeline.silver_build(spark, raws, catalog).collect()
+    assert pipeline.current_clean(catalog, "payments").count() == 3
