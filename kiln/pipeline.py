@@ -20,7 +20,7 @@ from kiln.operators.dedup import GROUP_ROWS
 from kiln.plans.cleaning import (
     POSITION,
     Cleaned,
-    Silver,
+    FrozenSilver,
     audit_records,
     clean_entity,
     new_run,
@@ -32,16 +32,9 @@ from kiln.sinks.store import AUDIT, Catalog
 from kiln.sources import landing as L
 
 
-class StoredSilver(Silver):
+class StoredSilver(FrozenSilver):
     """Clean tables read from storage, usable wherever the marts expect a :class:`Silver`."""
 
-    def __init__(self, frames: Mapping[str, DataFrame]):
-        super().__init__({})
-        self.frames = dict(frames)
-
-    def clean(self, name: str) -> DataFrame:
-        return self.frames[name]
-
 
 def empty_raw(spark: SparkSession, name: str) -> DataFrame:
     """An empty raw table of entity ``name``: every column text, plus the source position."""

@@ -152,6 +152,22 @@ class Silver:
         return self.clean("payments")
 
 
+class FrozenSilver(Silver):
+    """Clean tables given as frames (stored or cached), usable wherever a :class:`Silver` is."""
+
+    def __init__(self, frames: Mapping[str, DataFrame]):
+        super().__init__({})
+        self.frames = dict(frames)
+
+    def clean(self, name: str) -> DataFrame:
+        return self.frames[name]
+
+
+def shared(silver: Silver, names) -> FrozenSilver:
+    """The named clean tables persisted once, for jobs that read each several times."""
+    return FrozenSilver({n: silver.clean(n).persist(StorageLevel.MEMORY_AND_DISK) for n in names})
+
+
 def clean_dimensions(raws: Mapping[str, DataFrame]) -> dict[str, Cleaned]:
     return {name: clean_entity(raws[name], ENTITIES[name]) for name in DIMENSIONS}
 

@@ -17,6 +17,7 @@ from kiln.plans.cleaning import (
     clean_tables,
     new_run,
     read_raw,
+    shared,
     silver_from_tables,
 )
 from kiln.plans.entities import FACTS
@@ -175,15 +176,20 @@ def latest_attempt(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def revenue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return checks.revenue_reconciliation(_silver(spark, tables_dir, ("payments",)))
+    """Every revenue-carrying mart adds up to the clean payments total."""
+    silver = _silver(spark, tables_dir, ("payments",))
+    return checks.revenue_reconciliation(shared(silver, ("students", "courses", "payments")))
 
 
 def student_partition_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return checks.student_partition_check(_silver(spark, tables_dir, ("payments",)))
+    """Students with and without payments split the clean students exactly."""
+    silver = _silver(spark, tables_dir, ("payments",))
+    return checks.student_partition_check(shared(silver, ("students", "courses", "payments")))
 
 
 def foreign_key_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return checks.foreign_key_integrity(_silver(spark, tables_dir))
+    """Clean keys are unique and non-NULL and every fact resolves to clean parents."""
+    return checks.foreign_key_integrity(shared(_silver(spark, tables_dir), ("students", "courses", "enrollment", "assessment", "payments")))
 
 
 def approx_distinct_payers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
