@@ -32,9 +32,21 @@ class Measured:
 
 
 def measure(df: DataFrame) -> Measured:
-    """Persist ``df`` and count it, so later size decisions rest on a measured fact
-    and later joins read the cached rows instead of recomputing them."""
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    """Materialise ``df`` and count it, so later size decisions rest on a measured fact
+    and later joins read the stored rows instead of recomputing them.
+
+    With a shared checkpoint folder configured the rows are checkpointed there,
+    which survives the loss of executors and cuts the lineage, so plans built on
+    the set stay small; otherwise they are persisted.
+    """
+    spark = df.sparkSession
+    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if folder:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(folder)
+        kept = df.checkpoint(eager=True)
+    else:
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     return Measured(kept, kept.count())
 
 
