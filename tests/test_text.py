@@ -45,8 +45,9 @@ def test_strip_matches_python(spark):
 
 def plain_case(s):
     """True when no character has a title-case form different from its upper case
-    (such as 'ß' or the digraph 'ǅ'); Spark upper-cases where Python title-cases."""
-    return all(c.title() == c.upper() for c in s)
+    (such as 'ß' or the digraph 'ǅ'; Spark upper-cases where Python title-cases),
+    and no Greek sigma, whose final form Python decides by looking past punctuation."""
+    return all(c.title() == c.upper() for c in s) and not any(c in "Σσς" for c in s)
 
 
 def test_title_matches_python(spark):
