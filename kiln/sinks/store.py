@@ -15,6 +15,8 @@ a cluster.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 from datetime import datetime, timezone
 
@@ -25,11 +27,33 @@ COMMITS = "_commits"
 AUDIT = "rejected_rows"
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the driver and all executors share, from ``spark.checkpoint.dir``.
+
+    A session that runs in one local process may leave it unset; a temporary folder
+    then becomes its checkpoint folder.  On a cluster an unset folder is an error,
+    since no machine's own disk is visible to the others."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="kiln-"))
+        folder = context.getCheckpointDir()
+    return folder.rstrip("/")
+
+
 def work_root(spark: SparkSession, label: str) -> str:
-    """A fresh folder for one job's catalog, under the cluster's shared checkpoint
-    folder (``spark.checkpoint.dir``), or under the warehouse folder when none is set."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
-    return f"{base.rstrip('/')}/kiln-{label}-{uuid.uuid4().hex[:12]}"
+    """A fresh folder for one job's tables under the shared folder."""
+    return f"{shared_folder(spark)}/kiln-{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back: later plans start from
+    the files, read only the columns they need, and survive the loss of executors."""
+    path = work_root(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
