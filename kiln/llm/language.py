@@ -137,7 +137,7 @@ def predict(docs: DataFrame, profiles: dict[str, list[int]]) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``, from the whole ``text`` alone.
 
     A NULL text or one without a letter is ``und`` with score 0, as is every text when
-    there are no profiles.  Other columns, rows and their number stay as they are.
+    there are no profiles.  Rows and all other columns stay as they are.
     """
-    found = docs.withColumn("_found", detector(profiles)("text"))
-    return found.withColumns({"lang_pred": F.col("_found.lang"), "score": F.col("_found.score")}).drop("_found")
+    found = docs.withColumn("lang_pred", detector(profiles)("text"))
+    return found.withColumns({"score": F.col("lang_pred.score"), "lang_pred": F.col("lang_pred.lang")})

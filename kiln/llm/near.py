@@ -146,12 +146,18 @@ def _open_pairs(shared: DataFrame, components: DataFrame, signed: DataFrame, sim
     )
     parts = placed.groupBy("band", "component").count()
     largest = parts.groupBy("band").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts"))
-    mixed_bands = placed.join(largest.where("parts > 1"), "band").join(signed.select("doc_id", "bits"), "doc_id")
-    few = mixed_bands.where("component <> main").select("band", F.col("doc_id").alias("a"), F.col("component").alias("own"), F.col("bits").alias("bits_a"))
-    rest = mixed_bands.select("band", F.col("doc_id").alias("b"), "component", "main", "bits")
+    every_band = shared.groupBy("doc_id").agg(F.collect_set("band").alias("bands"))
+    known = signed.select("doc_id", "bits").join(every_band, "doc_id")
+    mixed_bands = placed.join(largest.where("parts > 1"), "band").join(known, "doc_id")
+    few = mixed_bands.where("component <> main").select(
+        "band", F.col("doc_id").alias("a"), F.col("component").alias("own"), F.col("bits").alias("bits_a"), F.col("bands").alias("bands_a")
+    )
+    rest = mixed_bands.select("band", F.col("doc_id").alias("b"), "component", "main", "bits", "bands")
     once = (F.col("component") == F.col("main")) | (F.col("a") > F.col("b"))
     likely = may_be_similar(F.col("bits_a"), F.col("bits"), similarity)
-    return few.join(rest, (few["band"] == rest["band"]) & (F.col("own") != F.col("component")) & once & likely).select("a", "b").distinct()
+    # A pair that meets in several bands is looked at in one of them.
+    here = F.array_min(F.array_intersect("bands_a", "bands")) == few["band"]
+    return few.join(rest, (few["band"] == rest["band"]) & (F.col("own") != F.col("component")) & once & likely & here).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: float = SIMILARITY) -> DataFrame:
@@ -173,7 +179,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: flo
     shared = stored(bands.join(met, "band"), "shared-bands")
 
     candidates = measure(shared.select("doc_id").distinct()).joinable()
-    signed = stored(signatures(docs.join(candidates, "doc_id", "left_semi"), words), "signatures")
+    signed = stored(signatures(docs.select("doc_id", "text").join(candidates, "doc_id", "left_semi"), words), "signatures")
     links = stored(_confirmed(_hub_pairs(shared), signed, similarity), "hub-links")
     components = connected_components(links)
     more = stored(_confirmed(_open_pairs(shared, components, signed, similarity), signed, similarity), "open-links")

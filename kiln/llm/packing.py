@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_type
 from tokenizers import Tokenizer
 
 CAPACITY = 4096
@@ -172,20 +173,18 @@ def pack(docs: DataFrame, tokenizer_path: str) -> DataFrame:
                 rows.append((*piece, first + number, offset))
                 offset += piece.length
             if len(rows) >= ROWS:
-                yield _batch(rows, schema)
+                yield _batch(rows, names)
                 rows = []
-        yield _batch(rows, schema)
+        if rows:
+            yield _batch(rows, names)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
+    names = to_arrow_type(docs.schema["doc_id"].dataType)
     return docs.select("doc_id", "text").mapInArrow(
         packed, f"doc_id {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
     )
 
 
-def _batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
-    columns = list(zip(*rows, strict=True)) or [[] for _ in names]
-    kinds = {"ids": pa.binary()}
-    return pa.RecordBatch.from_arrays(
-        [pa.array(c) if n == "doc_id" else pa.array(c, kinds.get(n, pa.int64())) for n, c in zip(names, columns, strict=True)], names
-    )
+def _batch(rows: list[tuple], names: pa.DataType) -> pa.RecordBatch:
+    kinds = {"doc_id": names, "start": pa.int64(), "length": pa.int64(), "ids": pa.binary(), "doc_tokens": pa.int64(), "sequence_id": pa.int64(), "offset": pa.int64()}
+    return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*rows, strict=True), kinds.values(), strict=True)], list(kinds))

@@ -8,12 +8,15 @@ elements that are no part of an article by their very name, double for those tha
 Nodes of low importance are removed from each page, with all below them.
 
 Hosts with few pages say little about their templates; there the tree of all hosts counts.
+Pages with the same longest block are copies of one article and count once, so that an article
+is no template for being copied.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
 from html import unescape
 
 import pandas as pd
@@ -107,20 +110,31 @@ def blocks(html: str) -> Iterator[tuple[str, str]]:
     yield from ended()
 
 
+def _digest(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+
+
 def style_tree(pages: DataFrame) -> DataFrame:
     """The nodes of little importance of every host, as (host, nodes)."""
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows: dict[tuple[int, str], list[str]] = {}
-            for number, html in enumerate(batch["html"]):
+            hosts, nodes, found, articles = [], [], [], []
+            for host, html in zip(batch["host"], batch["html"], strict=True):
+                page: dict[str, list[str]] = {}
+                longest = ""
                 for node, text in blocks(html.as_py() or ""):
-                    rows.setdefault((number, node), []).append(text)
-            hosts = batch["host"].take(pa.array([n for n, _ in rows], pa.int64()))
-            yield pa.RecordBatch.from_arrays([hosts, pa.array([n for _, n in rows], pa.string()), pa.array(["\n".join(t) for t in rows.values()], pa.string())], ["host", "node", "content"])
-
-    shown = pages.select("host", "html").mapInArrow(contents, "host string, node string, content string")
-    counts = stored(shown.groupBy("host", "node", F.xxhash64("content").alias("content")).agg(F.count("*").alias("n")), "contents")
+                    page.setdefault(node, []).append(text)
+                    longest = max(longest, text, key=len)
+                hosts += [host.as_py()] * len(page)
+                nodes += page
+                found += [_digest("\n".join(texts)) for texts in page.values()]
+                articles += [_digest(longest)] * len(page)
+            columns = [pa.array(hosts, pa.string()), pa.array(nodes, pa.string()), pa.array(found, pa.int64()), pa.array(articles, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["host", "node", "content", "article"])
+
+    shown = pages.select("host", "html").mapInArrow(contents, "host string, node string, content long, article long")
+    counts = stored(shown.distinct().groupBy("host", "node", "content").agg(F.count("*").alias("n")), "contents")
 
     def entropy(by: list[str], rows: DataFrame) -> DataFrame:
         total = F.sum("n")
@@ -128,7 +142,8 @@ def style_tree(pages: DataFrame) -> DataFrame:
         return rows.groupBy(*by).agg(total.alias("pages"), F.when(total > 1, spread / F.log(total)).otherwise(1.0).alias("entropy"))
 
     own = entropy(["host", "node"], counts)
-    everywhere = entropy(["node"], counts.groupBy("node", "content").agg(F.sum("n").alias("n"))).select("node", F.col("entropy").alias("common"))
+    common = F.when(F.col("pages") >= HOST_PAGES, F.col("entropy")).otherwise(1.0).alias("common")
+    everywhere = entropy(["node"], counts.groupBy("node", "content").agg(F.sum("n").alias("n"))).select("node", common)
     weight = F.when(F.col("node").rlike(rf"(^|>)({'|'.join(sorted(ARTICLE))})\b"), 2.0).otherwise(1.0)
     importance = weight * F.when(F.col("pages") >= HOST_PAGES, F.col("entropy")).otherwise(F.col("common"))
     return own.join(everywhere, "node").where(importance < IMPORTANT).groupBy("host").agg(F.collect_list("node").alias("nodes"))
