@@ -4,9 +4,9 @@ Each rule sees the rows that survived the rules before it, with their repairs
 applied.  A drop rule removes the row; a repair rule rewrites one column and keeps
 the row.  Every hit is recorded with the row as that rule saw it.
 
-The whole chain is one projection over the input: per rule a hit flag, an
-``alive`` flag and the repaired columns, plus an array of hit records built only
-where a rule fires.  The clean rows and the audit records are two filters of that
+The whole chain is projections over the input: each rule's test is computed once, the
+first drop rule that fires ends the chain, and hit records are built only where a rule
+fires, so the plan grows in step with the number of rules.  The clean rows and the audit records are two filters of that
 single annotated frame, so the data is read and shuffled once.
 """
 
@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 
 DROP = "drop"
 REPAIR = "repair"
+NORMALIZE = "normalize"
 
 ALIVE = "_alive"
 HITS = "_hits"
+END = "_end"
 
 Test = Callable[[Mapping[str, Column]], Column]
 
@@ -74,6 +76,11 @@ def repair(column: str, acceptable: Callable[[Column], Column], fix: Callable[[C
     return Rule(reason, lambda c: ~F.coalesce(acceptable(c[column]), F.lit(False)), REPAIR, column, fix)
 
 
+def normalize(column: str, fix: Callable[[Column], Column]) -> Rule:
+    """Rewrite ``column`` for all later rules; no row is dropped or audited."""
+    return Rule("", lambda c: F.lit(True), NORMALIZE, column, fix)
+
+
 def flagged(flags: Sequence[str], reason: str) -> Rule:
     """Drop rows on which any precomputed boolean flag column is true."""
 
@@ -108,22 +115,34 @@ def apply_rules(df: DataFrame, columns: Sequence[str], rules: Sequence[Rule]) ->
     ``struct<rule_no, reason, action, rejected_data>`` for each rule that fired.
     """
     current: dict[str, Column] = {c: F.col(c) for c in columns}
-    alive: Column = F.lit(True)
-    hits: list[Column] = []
-    for rule_no, rule in enumerate(rules, start=1):
-        fired = alive & F.coalesce(rule.fires(current), F.lit(False))
-        hits.append(F.when(fired, hit_record(rule_no, rule, row_json(current, columns))))
-        if rule.action == DROP:
-            alive = alive & ~fired
-        else:
+    waiting: dict[str, Column] = {}
+    audited: list[tuple[Rule, str, dict[str, Column]]] = []
+    work = df
+    for rule in rules:
+        if rule.action != NORMALIZE:
+            flag = f"_fires_{len(audited) + 1}"
+            waiting[flag] = F.coalesce(rule.fires(current), F.lit(False))
+            audited.append((rule, flag, dict(current)))
+        if rule.action != DROP:
+            # The rewritten value becomes a column, so that later rules refer to it by name.
             assert rule.column is not None and rule.fix is not None
-            current[rule.column] = F.when(fired, rule.fix(current[rule.column])).otherwise(current[rule.column])
-    others = [F.col(c) for c in df.columns if c not in current]
+            work, waiting = work.withColumns(waiting) if waiting else work, {}
+            old, new = current[rule.column], f"_{rule.column}_{len(audited)}"
+            fixed = rule.fix(old)
+            work = work.withColumn(new, fixed if rule.action == NORMALIZE else F.when(F.col(flag), fixed).otherwise(old))
+            current[rule.column] = F.col(new)
+    # The first drop rule that fires ends the chain for its row.
+    ends = [F.when(F.col(flag), F.lit(n)) for n, (rule, flag, _) in enumerate(audited, start=1) if rule.action == DROP]
+    work = (work.withColumns(waiting) if waiting else work).withColumn(END, F.coalesce(*ends, F.lit(len(audited) + 1)))
+    hits = [
+        F.when(F.col(flag) & (F.col(END) >= n), hit_record(n, rule, row_json(seen, columns)))
+        for n, (rule, flag, seen) in enumerate(audited, start=1)
+    ]
     hit_array = F.filter(F.array(*hits), lambda h: h.isNotNull()) if hits else F.array()
-    return df.select(
+    return work.select(
         *[current[c].alias(c) for c in columns],
-        *others,
-        alive.alias(ALIVE),
+        *[F.col(c) for c in df.columns if c not in current],
+        (F.col(END) > len(audited)).alias(ALIVE),
         hit_array.alias(HITS),
     )
 

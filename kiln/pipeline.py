@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from kiln.operators import rules as R
 from kiln.operators.dedup import GROUP_ROWS
+from kiln.operators.numbering import numbered
 from kiln.plans.cleaning import (
     POSITION,
     Cleaned,
@@ -52,7 +53,8 @@ def _summary(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
 def bronze_load(spark: SparkSession, landing: DataFrame, catalog: Catalog, run_id: str | None = None) -> DataFrame:
     """Replace each entity's raw table with the records of its delivered data files.
 
-    Entities without a data file keep their previous raw table.  The per-file
+    Entities without a data file, or with one that cannot be read, keep their previous
+    raw table; the others load.  The per-file
     manifest (entity, status, record count, MD5) is stored with the load, and all
     replaced tables become visible in one commit.  Returns one row per entity:
     ``table_name, files, records, status``.
@@ -62,15 +64,18 @@ def bronze_load(spark: SparkSession, landing: DataFrame, catalog: Catalog, run_i
     catalog.write("raw", "_manifest", run_id, manifest)
     # One row per delivered file: metadata, small enough to bring back.
     files_per_entity: dict[str, int] = {}
-    for r in manifest.where(F.col("status") == "loaded").groupBy("table_name").count().collect():
-        files_per_entity[r["table_name"]] = r["count"]
+    failed: set[str] = set()
+    for r in manifest.where("status <> 'ignored'").groupBy("table_name", "status").count().collect():
+        files_per_entity[r["table_name"]] = files_per_entity.get(r["table_name"], 0) + r["count"]
+        if r["status"] == "failed":
+            failed.add(r["table_name"])
     recs = L.records(landing).persist(StorageLevel.MEMORY_AND_DISK)
     entries = [("raw", "_manifest", run_id)]
     out = []
     for name in ENTITIES:
         files = files_per_entity.get(name, 0)
-        if files == 0:
-            out.append((name, 0, 0, "missing"))
+        if files == 0 or name in failed:
+            out.append((name, files, 0, "failed" if files else "missing"))
             continue
         rows = L.entity_rows(recs, name).sortWithinPartitions(*POSITION)
         path = catalog.write("raw", name, run_id, rows)
@@ -112,6 +117,15 @@ def _store_cleaned(catalog: Catalog, run_id: str, run_time, cleaned: Cleaned) ->
     return LayerStats(int(stats["raw_rows"]), int(stats["clean_rows"]), int(stats["audit_records"]))
 
 
+def store_cleaned(catalog: Catalog, cleaned: Cleaned) -> DataFrame:
+    """One entity's clean table as a new version, committed together with its audit records."""
+    run_id, run_time = new_run()
+    name = cleaned.entity.name
+    _store_cleaned(catalog, run_id, run_time, cleaned)
+    catalog.commit(run_id, [("clean", name, run_id), ("audit", AUDIT, run_id)])
+    return catalog.read("clean", name)
+
+
 def silver_build(spark: SparkSession, raws: Mapping[str, DataFrame], catalog: Catalog) -> DataFrame:
     """Clean the five raw tables, append their audit records, and commit all six at once.
 
@@ -162,6 +176,16 @@ def gold_build(spark: SparkSession, catalog: Catalog) -> DataFrame:
     return _summary(spark, out, "mart_name string, row_count bigint")
 
 
+def read_mart(catalog: Catalog, name: str) -> DataFrame:
+    """A stored mart in its total order, which is the same on every read."""
+    return catalog.read("mart", name).orderBy(*MARTS[name].total_order())
+
+
+def numbered_mart(catalog: Catalog, name: str) -> DataFrame:
+    """A stored mart with ``row_no``, each row's place in its total order from 1, to page through it."""
+    return numbered(catalog.read("mart", name), MARTS[name].total_order(), "row_no")
+
+
 @dataclass(frozen=True)
 class JdbcTarget:
     """A relational database supplied by the caller; credentials go in ``properties``."""
@@ -233,7 +257,10 @@ def _quarantined_for_parents(catalog: Catalog, entity) -> DataFrame:
     records (which hold the row as the foreign-key rule saw it, already typed)."""
     from kiln.plans.entities import REASON_FK
 
-    audit = catalog.read_audit()
+    # A row that an earlier build set aside may be corrected by now; only the records
+    # since the current base tell what is missing from it.
+    base = catalog.versions()["clean", entity.name]
+    audit = catalog.read_audit([base, *catalog.parts("clean_delta", entity.name, since=("clean", entity.name))])
     fields = []
     for c in entity.columns:
         kind = "bigint" if c in entity.id_columns else "decimal(28,10)" if c in entity.decimal_columns else "string"
@@ -263,7 +290,7 @@ def merge_deliveries(spark: SparkSession, base_raws: Mapping[str, DataFrame], la
     Returns ``table_name, clean_rows_before, clean_rows_after``.
     """
     from kiln.operators import keys as K
-    from kiln.plans.cleaning import _normalized, deduplicate, orphan_set, prepare
+    from kiln.plans.cleaning import deduplicate, orphan_set, prepare
     from kiln.plans.entities import ORPHAN_FLAGS, RULES
 
     run_id, run_time = new_run()
@@ -282,7 +309,7 @@ def merge_deliveries(spark: SparkSession, base_raws: Mapping[str, DataFrame], la
         seen_keys = prepare(seen_raw, entity).select(F.col(entity.key).alias("_seen")).distinct()
         firsts = deduplicate(prepare(new_raw, entity), entity)
         firsts = firsts.join(seen_keys, F.col(entity.key).eqNullSafe(F.col("_seen")), "left_anti")
-        rows = _normalized(entity, firsts)
+        rows = firsts
         if name in FACTS and pkeys is None:
             parents = {n: spark.read.parquet(*_clean_paths(catalog, n, run_id)) for n in DIMENSIONS}
             pkeys = parent_key_sets(parents)

@@ -13,11 +13,8 @@ from pyspark.sql import functions as F
 
 from kiln.plans.cleaning import Silver
 
-# log2 of the sketch's bucket count.  12 gives about 1.6% standard error; 16 gives
-# about 0.4% (per-month payer counts), 21 about 0.07% (engagement, where an
-# intersection is derived from three estimates).
+# log2 of the sketch's bucket count; 16 gives about 0.4% standard error.
 MONTHLY_LG_K = 16
-ENGAGEMENT_LG_K = 21
 
 
 def approx_distinct_payers_by_month(s: Silver) -> DataFrame:
@@ -28,18 +25,15 @@ def approx_distinct_payers_by_month(s: Silver) -> DataFrame:
 
 
 def approx_student_engagement(s: Silver) -> DataFrame:
-    """Enrolled and engaged students by sketch: |E ∩ A| = |E| + |A| - |E ∪ A|."""
-    enrolled = s.enrollment.agg(F.hll_sketch_agg(F.col("student_id"), ENGAGEMENT_LG_K).alias("_e"))
-    attempted = s.assessment.agg(F.hll_sketch_agg(F.col("student_id"), ENGAGEMENT_LG_K).alias("_a"))
-    row = enrolled.crossJoin(attempted)  # two one-row aggregates
-    e = F.hll_sketch_estimate("_e").cast("double")
-    a = F.hll_sketch_estimate("_a").cast("double")
-    union = F.hll_sketch_estimate(F.hll_union("_e", "_a", True)).cast("double")
-    both = F.greatest(F.least(e + a - union, e, a), F.lit(0.0))
-    return row.select(e.alias("enrolled_estimate"), both.alias("attempted_estimate")).select(
-        "enrolled_estimate",
-        "attempted_estimate",
-        F.when(F.col("enrolled_estimate") != 0, F.col("attempted_estimate") * 100.0 / F.col("enrolled_estimate")).alias(
-            "percentage_estimate"
-        ),
+    """Enrolled students, and those of them with an attempt, each counted by a sketch.
+
+    Attempts are matched before they are counted: subtracting large estimates would leave
+    an error that a small overlap could not bear."""
+    enrolled = s.enrollment.select("student_id")
+    attempted = enrolled.distinct().join(s.assessment.select("student_id").distinct(), "student_id", "left_semi")
+    flagged = enrolled.select("student_id", F.lit(None).cast("bigint").alias("active")).unionByName(
+        attempted.select(F.lit(None).cast("bigint").alias("student_id"), F.col("student_id").alias("active"))
     )
+    sketches = [F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), MONTHLY_LG_K)).cast("double").alias(n) for c, n in (("student_id", "enrolled_estimate"), ("active", "attempted_estimate"))]
+    share = F.when(F.col("enrolled_estimate") != 0, F.col("attempted_estimate") * 100.0 / F.col("enrolled_estimate"))
+    return flagged.agg(*sketches).withColumn("percentage_estimate", share)

@@ -60,13 +60,6 @@ def deduplicate(prepared: DataFrame, entity: Entity) -> DataFrame:
     return dedup.keep_first(prepared, entity.key, POSITION)
 
 
-def _normalized(entity: Entity, deduped: DataFrame) -> DataFrame:
-    # Payment methods are normalised silently before any rule sees them.
-    if entity.name == "payments":
-        return deduped.withColumn("method", text.normalize_method(F.col("method")))
-    return deduped
-
-
 @dataclass
 class Cleaned:
     """The outcome of cleaning one entity.
@@ -111,7 +104,7 @@ def orphan_set(prepared: DataFrame, entity: Entity, parent_keys: Mapping[str, Da
 def clean_entity(raw: DataFrame, entity: Entity, parent_keys: Mapping[str, DataFrame] | None = None) -> Cleaned:
     """Clean one raw entity table; facts need the clean parents' key sets."""
     prepared = prepare(raw, entity)
-    rows = _normalized(entity, deduplicate(prepared, entity))
+    rows = deduplicate(prepared, entity)
     if entity.parent_refs:
         if parent_keys is None:
             raise ValueError(f"{entity.name} needs the clean students and courses")
@@ -195,7 +188,7 @@ def silver_from_tables(spark: SparkSession, tables_dir: str, facts: tuple[str, .
 def new_run() -> tuple[str, datetime]:
     """A run identifier and the run's single audit timestamp (UTC)."""
     now = datetime.now(timezone.utc)
-    return now.strftime("%Y%m%dT%H%M%S%fZ"), now.replace(tzinfo=None)
+    return now.strftime("%Y%m%dT%H%M%S%fZ"), now
 
 
 def audit_records(hit_rows: DataFrame, run_id: str, run_time: datetime) -> DataFrame:

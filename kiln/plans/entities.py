@@ -144,6 +144,7 @@ RULES: dict[str, tuple[R.Rule, ...]] = {
         R.not_null(["student_id", "course_id"], REASON_REFS),
         R.not_null(["amount"], REASON_AMOUNT),
         R.in_range("amount", 50, 500, REASON_AMOUNT_RANGE),
+        R.normalize("method", text.normalize_method),
         R.one_of("method", METHODS, REASON_METHOD),
         R.flagged([ORPHAN_STUDENT, ORPHAN_COURSE], REASON_FK),
     ),

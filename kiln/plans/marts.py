@@ -248,6 +248,11 @@ class Mart:
     def order_columns(self) -> list[Column]:
         return [F.col(c).asc_nulls_last() if d == ASC else F.col(c).desc_nulls_first() for c, d in self.order]
 
+    def total_order(self) -> list[Column]:
+        """The stated order, its ties broken by the key columns."""
+        stated = {c for c, _ in self.order}
+        return self.order_columns() + [F.col(k).asc_nulls_last() for k in MART_KEYS[self.name] if k not in stated]
+
     def sorted(self, s: Silver) -> DataFrame:
         df = self.build(s)
         return df.orderBy(*self.order_columns()) if self.order else df
@@ -312,3 +317,22 @@ MART_FACTS: dict[str, tuple[str, ...]] = {
     "total_spending_per_student": ("payments",),
     "pass_fail_rate": ("assessment",),
 }
+
+# The columns that tell a mart's rows apart.
+MART_KEYS: dict[str, tuple[str, ...]] = {
+    "student_overview": ("student_id",),
+    "students_with_no_payments": ("student_id",),
+    "student_engagement": (),
+    "top_students_by_score": ("student_id",),
+    "monthly_revenue_summary": ("payment_month",),
+    "top_students_by_spending": ("student_id",),
+    "course_payments_summary": ("course_id",),
+    "course_assessment_summary": ("course_id",),
+    "payment_method_distribution": ("method",),
+    "students_with_active_courses": ("student_id",),
+    "students_with_courses_not_attempted": ("student_id",),
+    "revenue_per_course": ("course_name", "category", "payment_month"),
+    "dropout_rate_per_course": ("course_name",),
+    "total_spending_per_student": ("student_id",),
+    "pass_fail_rate": ("course_name",),
+}

@@ -8,8 +8,10 @@ and ``landing_files``) and returns a lazy DataFrame with the job's result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from kiln.plans import approx, checks, marts, reports
+from kiln import pipeline
+from kiln.plans import approx, checks, insights, marts, reports
 from kiln.plans.cleaning import (
     Silver,
     all_hits,
@@ -21,6 +23,7 @@ from kiln.plans.cleaning import (
     silver_from_tables,
 )
 from kiln.plans.entities import FACTS
+from kiln.sinks.store import AUDIT, Catalog, work_root
 
 
 def _silver(spark: SparkSession, tables_dir: str, facts: tuple[str, ...] = FACTS) -> Silver:
@@ -30,38 +33,55 @@ def _silver(spark: SparkSession, tables_dir: str, facts: tuple[str, ...] = FACTS
 # Clean tables -----------------------------------------------------------------
 
 
+def job_catalog(spark: SparkSession, label: str) -> Catalog:
+    """The catalog that jobs write to: ``spark.kiln.catalog`` if the session names one,
+    else a fresh one in the shared folder."""
+    return Catalog(spark, spark.conf.get("spark.kiln.catalog", None) or work_root(spark, label))
+
+
+def _cleaned(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One clean table, stored together with the audit records of its rule hits."""
+    facts = (name,) if name in FACTS else ()
+    return pipeline.store_cleaned(job_catalog(spark, "clean"), _silver(spark, tables_dir, facts).cleaned[name])
+
+
 def clean_students(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Students with an id and a city; emails stripped and names title-cased."""
-    return _silver(spark, tables_dir, ()).students
+    return _cleaned(spark, tables_dir, "students")
 
 
 def clean_courses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Courses with an id and a price in range; categories lower-cased."""
-    return _silver(spark, tables_dir, ()).courses
+    return _cleaned(spark, tables_dir, "courses")
 
 
 def clean_enrollment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enrollments with valid ids, an allowed status and known student and course."""
-    return _silver(spark, tables_dir, ("enrollment",)).enrollment
+    return _cleaned(spark, tables_dir, "enrollment")
 
 
 def clean_assessment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Attempts with valid ids, a score in 0..100 and known student and course."""
-    return _silver(spark, tables_dir, ("assessment",)).assessment
+    return _cleaned(spark, tables_dir, "assessment")
 
 
 def clean_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payments with valid ids, an amount in 50..500, an allowed method and known student and course."""
-    return _silver(spark, tables_dir, ("payments",)).payments
+    return _cleaned(spark, tables_dir, "payments")
 
 
 # Audit and accounting ---------------------------------------------------------
 
 
 def audit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every rule hit of one cleaning run, with the row as the rule saw it."""
+    """Every rule hit of one cleaning run, with the row as the rule saw it, appended to the audit table."""
     run_id, run_time = new_run()
-    return audit_records(all_hits(_silver(spark, tables_dir)), run_id, run_time)
+    catalog = job_catalog(spark, "audit")
+    for name, cleaned in _silver(spark, tables_dir).cleaned.items():
+        catalog.write_audit(run_id, name, audit_records(cleaned.hits, run_id, run_time))
+    catalog.commit(run_id, [("audit", AUDIT, run_id)])
+    columns = ["table_name", "reason", "src_file", "src_line", "rejected_data", "id", "timestamp"]
+    return catalog.read_audit([run_id]).select(*columns)
 
 
 def quarantine_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -172,6 +192,34 @@ def latest_attempt(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.latest_attempts(_silver(spark, tables_dir, ("assessment",)).assessment)
 
 
+def mart_reader(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored mart's rows by number in their stated order, with their keys."""
+    catalog = Catalog(spark, work_root(spark, "reader"))
+    pipeline.silver_build(spark, read_raw(spark, tables_dir), catalog).collect()
+    pipeline.gold_build(spark, catalog).collect()
+    frames = []
+    for name, keys in marts.MART_KEYS.items():
+        key = F.array(*[F.col(k).cast("string") for k in keys]).cast("array<string>")
+        frames.append(pipeline.numbered_mart(catalog, name).select(F.lit(name).alias("mart_name"), "row_no", key.alias("row_key")))
+    return reports.union_all(frames)
+
+
+def revenue_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month by month, what duplicates and each cleaning rule take from delivered payments."""
+    raws = read_raw(spark, tables_dir, ("students", "courses", "payments"))
+    return insights.revenue_bridge(raws["payments"], clean_tables(raws, ("payments",)).cleaned["payments"])
+
+
+def course_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per course, how many enrolled students paid, attempted its assessment and passed."""
+    return insights.course_funnel(_silver(spark, tables_dir))
+
+
+def signup_cohort_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of each month's new students are active in each calendar month."""
+    return insights.signup_cohort_activity(shared(_silver(spark, tables_dir), ("students", *FACTS)))
+
+
 # Checks and estimates ---------------------------------------------------------
 
 
@@ -249,25 +297,16 @@ def normalize_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bronze_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load delivered files into raw tables of a fresh catalog."""
-    from kiln import pipeline
-    from kiln.sinks.store import Catalog, work_root
-
     return pipeline.bronze_load(spark, _landing(spark, tables_dir), Catalog(spark, work_root(spark, "bronze")))
 
 
 def silver_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean the raw tables into a fresh catalog, appending the audit records."""
-    from kiln import pipeline
-    from kiln.sinks.store import Catalog, work_root
-
     return pipeline.silver_build(spark, read_raw(spark, tables_dir), Catalog(spark, work_root(spark, "silver")))
 
 
 def gold_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean the raw tables, then build and store all fifteen marts."""
-    from kiln import pipeline
-    from kiln.sinks.store import Catalog, work_root
-
     catalog = Catalog(spark, work_root(spark, "gold"))
     pipeline.silver_build(spark, read_raw(spark, tables_dir), catalog).collect()
     return pipeline.gold_build(spark, catalog)
@@ -276,9 +315,6 @@ def gold_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mart_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build and store the marts, then publish them to the target configured in the
     session (``spark.kiln.publish.url``); without one, nothing is published."""
-    from kiln import pipeline
-    from kiln.sinks.store import Catalog, work_root
-
     target = pipeline.target_from_conf(spark)
     catalog = Catalog(spark, work_root(spark, "publish"))
     if target is not None:
@@ -289,18 +325,13 @@ def mart_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def etl_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivered files to stored (and, if configured, published) marts in a fresh catalog."""
-    from kiln import pipeline
-    from kiln.sinks.store import Catalog, work_root
-
     catalog = Catalog(spark, work_root(spark, "etl"))
     return pipeline.etl_run(spark, _landing(spark, tables_dir), catalog, pipeline.target_from_conf(spark))
 
 
 def audit_rerun_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean twice into one catalog: clean tables are replaced, audit records accumulate."""
-    from kiln import pipeline
     from kiln.plans.entities import ENTITIES
-    from kiln.sinks.store import Catalog, work_root
 
     catalog = Catalog(spark, work_root(spark, "rerun"))
     raws = read_raw(spark, tables_dir)
@@ -320,9 +351,6 @@ def reclean_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
 def silver_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean the raw tables, then merge the delivered files into the clean tables
     incrementally, equal to cleaning old and new rows together."""
-    from kiln import pipeline
-    from kiln.sinks.store import Catalog, work_root
-
     catalog = Catalog(spark, work_root(spark, "merge"))
     raws = read_raw(spark, tables_dir)
     pipeline.silver_build(spark, raws, catalog).collect()

@@ -20,6 +20,7 @@ import tempfile
 import uuid
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,6 +57,17 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was ever written there; any
+    other failure to read it is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """``df`` checkpointed to the cluster's shared checkpoint folder, so later plans
     start from the stored rows; unchanged when no checkpoint folder is configured."""
@@ -93,15 +105,14 @@ class Catalog:
 
     def commit(self, run_id: str, entries: list[tuple[str, str, str]]) -> None:
         """Make ``(layer, name, version)`` entries visible together, in one record."""
-        now = datetime.now(timezone.utc).replace(tzinfo=None)
+        now = datetime.now(timezone.utc)
         rows = [(run_id, layer, name, version, now) for layer, name, version in entries]
         schema = "run_id string, layer string, name string, version string, committed_at timestamp"
         self.spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{self.root}/{COMMITS}")
 
     def _log(self) -> list:
-        try:
-            log = self.spark.read.parquet(f"{self.root}/{COMMITS}")
-        except Exception:  # no commit yet
+        log = read_if_there(self.spark, f"{self.root}/{COMMITS}")
+        if log is None:  # no commit yet
             return []
         # The log holds one row per committed table version: small metadata, not data.
         return log.orderBy("committed_at", "run_id").collect()
@@ -142,9 +153,9 @@ class Catalog:
             raise KeyError(f"{layer}.{name} has no committed version in {self.root}")
         return self.spark.read.parquet(self.path(layer, name, version))
 
-    def read_audit(self) -> DataFrame | None:
-        """Audit records of every committed run (append-only across runs)."""
-        runs = self.committed_runs("audit")
+    def read_audit(self, runs: list[str] | None = None) -> DataFrame | None:
+        """Audit records of every committed run (append-only across runs), or of ``runs`` alone."""
+        runs = self.committed_runs("audit") if runs is None else runs
         if not runs:
             return None
         paths = [self.audit_path(r) for r in runs]

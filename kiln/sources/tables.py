@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 POSITION = ("src_file", "src_line")
+# Scans in fewer partitions than this, at most about 1 GB, are spread.
+HANDFUL = 8
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -18,14 +20,14 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def spread(df: DataFrame, columns=POSITION) -> DataFrame:
-    """Hash-spread a scan that yields fewer partitions than the cluster has cores.
+    """Hash-spread a scan that yields only a handful of partitions.
 
     A table stored as one Parquet row group is read by a single task, and every
     projection after it would run serially.  Large tables arrive in many splits
     and are returned unchanged, so this costs nothing at scale.  Hash partitioning
     on the source position needs no sort and is deterministic on retry.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
+    cores = min(HANDFUL, df.sparkSession.sparkContext.defaultParallelism)
     if all(c in df.columns for c in columns) and df.rdd.getNumPartitions() < cores:
         return df.repartition(cores, *[F.col(c) for c in columns])
     return df

@@ -34,7 +34,7 @@ from kiln.plans.cleaning import (
     prepare,
 )
 from kiln.plans.entities import ENTITIES, ORPHAN_FLAGS, RULES, Entity
-from kiln.functions import text
+from kiln.sinks.store import read_if_there
 
 Summary = Callable[[DataFrame], DataFrame]
 
@@ -45,11 +45,8 @@ def _batch_path(root: str, part: str, batch_id: int) -> str:
 
 def _earlier(spark: SparkSession, root: str, part: str, batch_id: int) -> DataFrame | None:
     """Rows written by batches before ``batch_id`` (None before the first batch)."""
-    try:
-        frame = spark.read.parquet(f"{root}/{part}")
-    except Exception:  # nothing written yet
-        return None
-    return frame.where(F.col("batch") < batch_id)
+    frame = read_if_there(spark, f"{root}/{part}")
+    return None if frame is None else frame.where(F.col("batch") < batch_id)
 
 
 class StreamCleaner:
@@ -72,8 +69,6 @@ class StreamCleaner:
         firsts = firsts.persist()
         firsts.select(F.col(key).alias("key")).write.mode("overwrite").parquet(_batch_path(self.root, "seen", batch_id))
         rows = firsts
-        if entity.name == "payments":
-            rows = rows.withColumn("method", text.normalize_method(F.col("method")))
         if entity.parent_refs:
             orphans = orphan_set(rows, entity, self.parent_keys)
             for column, parent in entity.parent_refs:

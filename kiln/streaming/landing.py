@@ -27,6 +27,7 @@ class LandingAppender:
         self.root = root.rstrip("/")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        L.manifest(batch).write.mode("overwrite").parquet(f"{self.root}/files/batch={batch_id:012d}")
         recs = L.records(batch).persist()
         for name in ENTITIES:
             rows = L.entity_rows(recs, name, iso_dates=False)
@@ -48,19 +49,6 @@ def run_landing_stream(spark: SparkSession, source: str, root: str, files_per_ba
 
 
 def ingested_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Per entity with ingested records: files and records appended so far."""
-    frames = []
-    for name in ENTITIES:
-        try:
-            raw = spark.read.parquet(f"{root.rstrip('/')}/raw/{name}")
-        except Exception:  # nothing ingested for this entity
-            continue
-        frames.append(
-            raw.agg(F.count_distinct("src_file").alias("files"), F.count(F.lit(1)).alias("records")).select(
-                F.lit(name).alias("table_name"), "files", "records"
-            )
-        )
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out.where(F.col("records") > 0)
+    """Per entity with a data file: files and records appended so far."""
+    files = spark.read.parquet(f"{root.rstrip('/')}/files").where(F.col("status") == "loaded")
+    return files.groupBy("table_name").agg(F.count(F.lit(1)).alias("files"), F.sum("records").alias("records"))
