@@ -15,6 +15,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
+from string import punctuation
 from typing import NamedTuple
 
 import numpy as np
@@ -29,7 +30,7 @@ SHORTEST = 64
 END_OF_DOCUMENT = 2
 # Words whose token ids a Python worker remembers, characters tokenized at a time, and
 # pieces handed over at a time.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 BLOCK = 1 << 20
 ROWS = 4096
 # How the vocabulary marks a token that ends a word, and words tokenized in one line.
@@ -56,6 +57,7 @@ class WordTokenizer:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
@@ -64,33 +66,48 @@ class WordTokenizer:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
-    def _learn(self, words: list[str]) -> None:
-        """Remember the ids of ``words``.  Words of letters alone are tokenized many to a line
-        and told apart by the tokens that end a word; where their number does not match,
-        because lower-casing has split a word, and for all others, each is tokenized alone."""
-        plain, alone = [], []
-        for word in words:
-            (plain if word.isalpha() else alone).append(word)
-        lines = [plain[i : i + LINE] for i in range(0, len(plain), LINE)]
-        found = self.tokenizer.encode_batch_fast([" ".join(line) for line in lines], add_special_tokens=False)
-        for line, encoding in zip(lines, found, strict=True):
+    def _letters(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of words of letters alone, tokenized many to a line and told apart by the
+        tokens that end a word.  Where their number does not match, because lower-casing has
+        split a word, each word of the line is tokenized alone."""
+        lines = [words[i : i + LINE] for i in range(0, len(words), LINE)]
+        out: dict[str, bytes] = {}
+        for line, encoding in zip(lines, self.tokenizer.encode_batch_fast([" ".join(line) for line in lines], add_special_tokens=False), strict=True):
             ids = np.array(encoding.ids, "<u4")
             ends = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
             if len(ends) == len(line):
                 data = ids.tobytes()
-                self.known.update(zip(line, map(data.__getitem__, map(slice, [0, *ends[:-1]], ends)), strict=True))
+                out.update(zip(line, map(data.__getitem__, map(slice, [0, *ends[:-1]], ends)), strict=True))
+            else:
+                out.update(zip(line, self._encoded(line), strict=True))
+        return out
+
+    def _learn(self, words: Iterable[str]) -> None:
+        """Remember the ids of ``words``.  Punctuation behind a word is a token of its own."""
+        parts, alone = [], []
+        for word in words:
+            stem = word.rstrip(punctuation)
+            if stem.isalpha():
+                parts.append((word, stem, word[len(stem) :]))
             else:
-                alone += line
+                alone.append(word)
+        stems = self._letters(list({stem for _, stem, _ in parts}))
+        marks = list({mark for _, _, mark in parts})
+        mark_ids = dict(zip(marks, self._encoded(marks), strict=True))
+        self.known.update((word, stems[stem] + mark_ids[mark]) for word, stem, mark in parts)
         self.known.update(zip(alone, self._encoded(alone), strict=True))
 
     def ids(self, texts: list[str]) -> list[bytes]:
         """For each text its ids as little-endian unsigned 32-bit numbers."""
         words = [[] if any(c in t for c in UNUSUAL_SPACES) else t.split() for t in texts]
-        new = list(set(chain.from_iterable(words)).difference(self.known))
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known = {}
-            new = list(set(chain.from_iterable(words)))
-        self._learn(new)
+        distinct = set(chain.from_iterable(words))
+        new = distinct.difference(self.known)
+        if len(self.known) + len(new) > REMEMBERED // 2:
+            # Words not met since the last change are forgotten.
+            self.older, self.known, new = self.known, {}, distinct
+        met = new.intersection(self.older)
+        self.known.update((word, self.older[word]) for word in met)
+        self._learn(new - met)
         known = self.known.__getitem__
         return [b"".join(map(known, w)) if w or not t else self._encoded([t])[0] for t, w in zip(texts, words, strict=True)]
 
