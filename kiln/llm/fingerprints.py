@@ -60,25 +60,26 @@ def peeled(cells: Column, width: int) -> Column:
 
     def step(state: Column, _: Column) -> Column:
         pure = F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (check_value(c["key"]) == c["check"]))
-        known = F.array_distinct(F.transform(pure, lambda c: F.struct(c["n"].alias("n"), c["key"].alias("key"))))
+        found = F.array_distinct(F.transform(pure, lambda c: F.struct(c["n"].alias("n"), c["key"].alias("key"), c["check"].alias("check"))))
+        known = F.transform(found, lambda k: F.struct(k.alias("k"), F.array(*[cell_of(k["key"], i, width) for i in range(HASHES)]).alias("at")))
 
         def without(cell: Column) -> Column:
-            inside = F.filter(known, lambda k: F.array_contains(F.array(*[cell_of(k["key"], i, width) for i in range(HASHES)]), cell["cell"]))
+            inside = F.filter(known, lambda k: F.array_contains(k["at"], cell["cell"]))
             return F.aggregate(
                 inside,
                 cell,
                 lambda c, k: F.struct(
                     c["cell"].alias("cell"),
-                    (c["n"] - k["n"]).alias("n"),
-                    c["key"].bitwiseXOR(k["key"]).alias("key"),
-                    c["check"].bitwiseXOR(check_value(k["key"])).alias("check"),
+                    (c["n"] - k["k"]["n"]).alias("n"),
+                    c["key"].bitwiseXOR(k["k"]["key"]).alias("key"),
+                    c["check"].bitwiseXOR(k["k"]["check"]).alias("check"),
                 ),
             )
 
         left = F.filter(F.transform(state["cells"], without), lambda c: (c["n"] != 0) | (c["key"] != 0))
-        return F.struct(left.alias("cells"), F.concat(state["found"], known).alias("found"))
+        return F.struct(left.alias("cells"), F.concat(state["found"], found).alias("found"))
 
-    start = F.struct(cells.alias("cells"), F.array().cast("array<struct<n:bigint,key:bigint>>").alias("found"))
+    start = F.struct(cells.alias("cells"), F.array().cast("array<struct<n:bigint,key:bigint,check:bigint>>").alias("found"))
     return F.aggregate(F.sequence(F.lit(1), F.lit(PEELS)), start, step)
 
 
@@ -118,19 +119,28 @@ def differences(pairs: DataFrame, by: list[str]) -> DataFrame:
     raise RuntimeError(f"{failed.rows} pairs do not peel, however large the sketch")
 
 
-def fingerprint(keys: Column) -> Column:
-    """The short sketch of an array of digests as text: per cell its count, XOR and check value.
+def hashed(keys: Column) -> Column:
+    """Each digest with its check value and the bits that choose its cells."""
+    return F.transform(keys, lambda k: F.struct(k.alias("key"), check_value(k).alias("check"), F.xxhash64(F.lit(2), k).alias("bits")))
+
+
+def fingerprint(entries: Column) -> Column:
+    """The short sketch of :func:`hashed` digests as text: per cell its count, XOR and check value.
 
     Two fingerprints can be subtracted cell by cell, which is enough for a few differing paragraphs."""
-    entries = F.flatten(F.transform(keys, lambda k: F.array(*[F.struct(cell_of(k, i, SHORT).alias("cell"), k.alias("key")) for i in range(HASHES)])))
 
-    def cell(number: int) -> list[Column]:
-        own = F.filter(entries, lambda e: e["cell"] == number)
-        key = F.aggregate(own, F.lit(0).cast("long"), lambda x, e: x.bitwiseXOR(e["key"]))
-        check = F.aggregate(own, F.lit(0).cast("long"), lambda x, e: x.bitwiseXOR(check_value(e["key"])))
-        return [F.hex(F.size(own)), F.hex(key), F.hex(check)]
+    def cell(hash_number: int, number: int) -> Column:
+        own = F.filter(entries, lambda e: F.pmod(F.shiftrightunsigned(e["bits"], 20 * hash_number), F.lit(SHORT)) == number)
+        start = F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("key"), F.lit(0).cast("long").alias("check"))
+        total = F.aggregate(
+            own,
+            start,
+            lambda x, e: F.struct((x["n"] + 1).alias("n"), x["key"].bitwiseXOR(e["key"]).alias("key"), x["check"].bitwiseXOR(e["check"]).alias("check")),
+            lambda x: F.concat_ws(".", F.hex(x["n"]), F.hex(x["key"]), F.hex(x["check"])),
+        )
+        return total
 
-    return F.concat_ws(".", *[x for number in range(HASHES * SHORT) for x in cell(number)])
+    return F.concat_ws(".", *[cell(i, number) for i in range(HASHES) for number in range(SHORT)])
 
 
 def likeness(a: Column, b: Column, differing: Column) -> Column:
@@ -183,12 +193,13 @@ def compare_versions(docs: DataFrame) -> DataFrame:
     found = differences(pairs, ["doc_id", "side"])
     differing = F.col("only_a") + F.col("only_b")
     by_doc = found.groupBy("doc_id").agg(*[F.max(F.when(F.col("side") == s, differing)).alias(f"{s}_differ") for s in ("edited", "next")])
-    return versions.join(by_doc, "doc_id").select(
+    sketched = versions.withColumns({"own_hashed": hashed(F.col("own")), "edited_hashed": hashed(F.col("edited"))})
+    return sketched.join(by_doc, "doc_id").select(
         "doc_id",
         "n_chars",
         "edited_sha256",
-        fingerprint(F.col("own")).alias("fingerprint"),
-        fingerprint(F.col("edited")).alias("edited_fingerprint"),
+        fingerprint(F.col("own_hashed")).alias("fingerprint"),
+        fingerprint(F.col("edited_hashed")).alias("edited_fingerprint"),
         likeness(F.col("own"), F.col("edited"), F.col("edited_differ")).alias("near_edited"),
         likeness(F.col("own"), F.col("next"), F.col("next_differ")).alias("near_next"),
     )
