@@ -148,53 +148,67 @@ def likeness(a: Column, b: Column, differing: Column) -> Column:
     return F.coalesce((F.size(a) + F.size(b) - differing) / F.nullif(F.size(a) + F.size(b) + differing, F.lit(0)), F.lit(1.0))
 
 
+def identified(docs: DataFrame) -> DataFrame:
+    """``text`` with ``id``: doc_id and a hash of the text, which tells and orders rows that share a doc_id."""
+    return docs.select(F.struct("doc_id", F.xxhash64("text").alias("version")).alias("id"), "text")
+
+
 def following(docs: DataFrame) -> DataFrame:
-    """doc_id, next_id and n_chars: documents by descending doc_id, the first again after the last."""
+    """id, next_id, n_chars and copies (repeated rows): documents by descending id, the first again after the last."""
     tasks = max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    sized = docs.select("doc_id", F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_chars"))
-    placed = stored(sized.repartitionByRange(tasks, F.desc("doc_id")).withColumn("part", F.spark_partition_id()), "order")
+    n_chars = F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_chars")
+    sized = docs.select("id", n_chars).groupBy("id").agg(F.max("n_chars").alias("n_chars"), F.count("*").alias("copies"))
+    placed = stored(sized.repartitionByRange(tasks, F.desc("id")).withColumn("part", F.spark_partition_id()), "order")
     # One row per task links the end of each part to the start of the next one.
-    parts = placed.groupBy("part").agg(F.max("doc_id").alias("first"))
+    parts = placed.groupBy("part").agg(F.max("id").alias("first"))
     top = F.max("first").over(Window.partitionBy())
     parts = parts.select("part", F.coalesce(F.lead("first").over(Window.orderBy("part")), top).alias("then"))
-    after = F.lead("doc_id").over(Window.partitionBy("part").orderBy(F.desc("doc_id")))
-    return placed.withColumn("after", after).join(F.broadcast(parts), "part").select("doc_id", F.coalesce("after", "then").alias("next_id"), "n_chars")
+    after = F.lead("id").over(Window.partitionBy("part").orderBy(F.desc("id")))
+    linked = placed.withColumn("after", after).join(F.broadcast(parts), "part")
+    return linked.select("id", F.coalesce("after", "then").alias("next_id"), "n_chars", "copies")
 
 
 def edited_versions(docs: DataFrame) -> DataFrame:
     """Every document beside a version whose second half is the start of the next document.
 
-    Returns doc_id, n_chars, edited_sha256 and the digests of the text (``own``), of its edited
-    version (``edited``) and of the next document (``next``).  Only half of each text is moved."""
+    Returns doc_id, copies, n_chars, edited_sha256 and the digests of the text (``own``), of its
+    edited version (``edited``) and of the next document (``next``).  Only half of each text is moved."""
+    docs = identified(docs)
     order = stored(following(docs), "next")
+    if not order.where("copies > 1").isEmpty():
+        docs = docs.dropDuplicates(["id"])
     half = F.floor(F.col("n_chars") / 2).cast("int")
     text = F.coalesce("text", F.lit(""))
     kept = F.substring(text, F.lit(1), F.length(text) - F.floor(F.length(text) / 2).cast("int"))
-    heads = docs.select("doc_id", F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_chars"), kept.alias("head"), digests(text).alias("own"))
-    asked = measure(order.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("of"), half.alias("wanted"))).joinable()
-    tails = docs.select("doc_id", "text").join(asked, "doc_id").select(
-        F.col("of").alias("doc_id"), F.substring(text, F.lit(1), F.col("wanted")).alias("tail"), digests(text).alias("next")
+    heads = docs.select("id", F.length(text).cast("long").alias("n_chars"), kept.alias("head"), digests(text).alias("own"))
+    asked = measure(order.select(F.col("next_id").alias("id"), F.col("id").alias("of"), half.alias("wanted"), "copies")).joinable()
+    tails = docs.join(asked, "id").select(
+        F.col("of").alias("id"), "copies", F.substring(text, F.lit(1), F.col("wanted")).alias("tail"), digests(text).alias("next")
     )
     edited = F.concat("head", "tail")
-    return heads.join(tails, "doc_id").select("doc_id", "n_chars", F.sha2(edited, 256).alias("edited_sha256"), "own", digests(edited).alias("edited"), "next")
+    return heads.join(tails, "id").select(
+        "id.doc_id", "copies", "n_chars", F.sha2(edited, 256).alias("edited_sha256"), "own", digests(edited).alias("edited"), "next"
+    )
 
 
 def compare_versions(docs: DataFrame) -> DataFrame:
     """Fingerprints of every document and of its edited version, and how near they are.
 
-    ``docs`` needs ``doc_id``, unique and not NULL, and ``text``; other columns are ignored.
-    Returns doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint, and near_edited
-    and near_next, the shares of common paragraph pieces with the edited version and with the
-    next document.  A NULL text counts as empty; two empty texts are alike (1).
+    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Returns doc_id, n_chars,
+    edited_sha256, fingerprint, edited_fingerprint, and near_edited and near_next, the shares
+    of common paragraph pieces with the edited version and with the next document.  A NULL
+    text counts as empty; two empty texts are alike (1).  Different texts that share a doc_id
+    are documents of their own, next to each other; a repeated row repeats its result.  A
+    NULL doc_id comes last.
     """
-    versions = stored(edited_versions(docs), "versions")
+    versions = stored(edited_versions(docs).withColumn("number", F.monotonically_increasing_id()), "versions")
     sides = F.explode(F.array(*[F.struct(F.lit(name).alias("side"), F.col(name).alias("b")) for name in ("edited", "next")]))
-    pairs = versions.select("doc_id", F.col("own").alias("a"), sides.alias("s")).select("doc_id", "s.side", "a", "s.b")
-    found = differences(pairs, ["doc_id", "side"])
+    pairs = versions.select("number", F.col("own").alias("a"), sides.alias("s")).select("number", "s.side", "a", "s.b")
+    found = differences(pairs, ["number", "side"])
     differing = F.col("only_a") + F.col("only_b")
-    by_doc = found.groupBy("doc_id").agg(*[F.max(F.when(F.col("side") == s, differing)).alias(f"{s}_differ") for s in ("edited", "next")])
+    by_doc = found.groupBy("number").agg(*[F.max(F.when(F.col("side") == s, differing)).alias(f"{s}_differ") for s in ("edited", "next")])
     sketched = versions.withColumns({"own_hashed": hashed(F.col("own")), "edited_hashed": hashed(F.col("edited"))})
-    return sketched.join(by_doc, "doc_id").select(
+    compared = sketched.join(by_doc, "number").select(
         "doc_id",
         "n_chars",
         "edited_sha256",
@@ -202,4 +216,6 @@ def compare_versions(docs: DataFrame) -> DataFrame:
         fingerprint(F.col("edited_hashed")).alias("edited_fingerprint"),
         likeness(F.col("own"), F.col("edited"), F.col("edited_differ")).alias("near_edited"),
         likeness(F.col("own"), F.col("next"), F.col("next_differ")).alias("near_next"),
+        F.explode(F.sequence(F.lit(1).cast("long"), "copies")).alias("copy"),
     )
+    return compared.drop("copy")

@@ -77,7 +77,9 @@ def numbered(rows: DataFrame, by: str, key: str, total: int, name: str) -> DataF
 
 def fill(single: DataFrame, loads: list[int], total: int) -> DataFrame:
     """``single`` (doc_id, size, ...) with a ``shard`` for each row, so that all shards come to the same bytes."""
-    largest = single.select("doc_id", "size").orderBy(F.desc("size"), "doc_id").limit(LARGEST).collect()
+    # Rows that share a doc_id are placed as one; those without go with the rest.
+    sizes = single.where("doc_id is not null").groupBy("doc_id").agg(F.sum("size").alias("size"))
+    largest = sizes.orderBy(F.desc("size"), "doc_id").limit(LARGEST).collect()
     heap = [(load, s) for s, load in enumerate(loads)]
     heapify(heap)
     chosen = []
@@ -118,7 +120,8 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  A document counts as the
     UTF-8 bytes of its text (none for NULL) plus ``OVERHEAD``.  Returns doc_id, size, text_crc32,
     shard and slot, its gapless number there.  Documents with equal texts go to one shard unless
-    they alone would overfill it.  An empty table gives an empty result.
+    they alone would overfill it.  Every row gives one row, also where a doc_id repeats or is
+    NULL.  An empty table gives an empty result.
     """
     text = F.coalesce("text", F.lit(""))
     size = (F.octet_length(text) + OVERHEAD).cast("long")

@@ -32,6 +32,16 @@ def test_versions_are_as_like_as_their_paragraph_sets(spark):
     assert found[3]["fingerprint"] == found[4]["fingerprint"] != found[20]["fingerprint"]
 
 
+def test_versions_of_repeated_and_missing_ids(spark):
+    rows = [(1, "a\nb"), (1, "a\nb"), (1, "a\nb"), (1, "c\nd"), (2, None), (2, None), (None, "e"), (None, "e"), (None, None), (3, "a\nb")]
+    found = compare_versions(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(r["doc_id"] for r in found) == Counter(i for i, _ in rows)
+    assert Counter(r["n_chars"] for r in found) == Counter(len(t or "") for _, t in rows)
+    assert len({r["fingerprint"] for r in found if r["n_chars"] == 3}) == 2
+    alone = compare_versions(spark.createDataFrame([(7, "x\ny")], "doc_id long, text string")).collect()
+    assert [(r["near_next"], r["edited_sha256"]) for r in alone] == [(1.0, hashlib.sha256(b"x\nx").hexdigest())]
+
+
 def legal(roles):
     return all(b in chat.LEGAL[a] for a, b in itertools.pairwise([chat.START, *roles]))
 
@@ -91,6 +101,12 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert shard_documents(documents(spark, {})).count() == 0
 
 
+def test_shards_take_each_row_once_where_ids_repeat_or_lack(spark):
+    rows = [(i % 7 if i % 5 else None, f"text {i} " * (i + 1)) for i in range(60)]
+    found = shard_documents(spark.createDataFrame(rows, "doc_id long, text string"), shards=4).collect()
+    assert Counter((r["doc_id"], r["size"]) for r in found) == Counter((i, len(t) + 16) for i, t in rows)
+
+
 def test_languages_of_documents_never_learned_from(spark):
     truth = {r["doc_id"]: r["lang"] for r in read(spark, data_dir("sf0.01"), "documents").collect()}
     held = [r for r in document_languages(spark, data_dir("sf0.01")).collect() if r["held_out"]]
