@@ -19,3 +19,10 @@ def test_stages_keep_one_of_each_group_and_the_columns(spark):
 def test_an_empty_table_gives_an_empty_result(spark, scratch):
     documents(spark, {}).write.parquet(f"{scratch}/documents.parquet")
     assert corpus_pipeline.run(spark, scratch).count() == 0
+
+
+def test_a_kept_row_is_not_lost_to_a_dropped_one_with_its_id(spark):
+    docs = documents(spark, {1: "same", 2: "same", 3: "other"}).select("doc_id", "text")
+    docs = docs.union(spark.createDataFrame([(2, "new"), (None, "lone")], docs.schema))
+    left = corpus_pipeline.exact_copies(spark, docs, "").collect()
+    assert {(1, "same"), (3, "other"), (2, "new"), (None, "lone")} <= {tuple(r) for r in left}
