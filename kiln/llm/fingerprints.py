@@ -13,6 +13,8 @@ per comparison grows with the number of its paragraphs.  All steps are DataFrame
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,31 +57,52 @@ def sketch(entries: DataFrame, by: list[str], width: int) -> DataFrame:
     return summed.where("n <> 0 or key <> 0")
 
 
+def bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is computed once however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def peeled(cells: Column, width: int) -> Column:
-    """struct(cells, found): the cells left after peeling, and the digests found with their signs."""
+    """struct(cells, added, removed): the cells left after peeling, and the digests found on either side."""
+
+    def keys(pure: Column, sign: int) -> Column:
+        return F.array_distinct(F.transform(F.filter(pure, lambda c: c["n"] == sign), lambda c: c["key"]))
+
+    def entries(keys: Column, sign: int) -> Column:
+        def entry(key: Column) -> Column:
+            at = F.array(*[cell_of(key, i, width) for i in range(HASHES)])
+            return F.struct(F.lit(sign).cast("long").alias("n"), key.alias("key"), check_value(key).alias("check"), at.alias("at"))
+
+        return F.transform(keys, entry)
+
+    def without(cell: Column, known: Column) -> Column:
+        return F.aggregate(
+            F.filter(known, lambda k: F.array_contains(k["at"], cell["cell"])),
+            cell,
+            lambda c, k: F.struct(
+                c["cell"].alias("cell"),
+                (c["n"] - k["n"]).alias("n"),
+                c["key"].bitwiseXOR(k["key"]).alias("key"),
+                c["check"].bitwiseXOR(k["check"]).alias("check"),
+            ),
+        )
 
     def step(state: Column, _: Column) -> Column:
-        pure = F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (check_value(c["key"]) == c["check"]))
-        found = F.array_distinct(F.transform(pure, lambda c: F.struct(c["n"].alias("n"), c["key"].alias("key"), c["check"].alias("check"))))
-        known = F.transform(found, lambda k: F.struct(k.alias("k"), F.array(*[cell_of(k["key"], i, width) for i in range(HASHES)]).alias("at")))
-
-        def without(cell: Column) -> Column:
-            inside = F.filter(known, lambda k: F.array_contains(k["at"], cell["cell"]))
-            return F.aggregate(
-                inside,
-                cell,
-                lambda c, k: F.struct(
-                    c["cell"].alias("cell"),
-                    (c["n"] - k["k"]["n"]).alias("n"),
-                    c["key"].bitwiseXOR(k["k"]["key"]).alias("key"),
-                    c["check"].bitwiseXOR(k["k"]["check"]).alias("check"),
-                ),
+        def after(found: Column) -> Column:
+            known = F.concat(entries(found["added"], 1), entries(found["removed"], -1))
+            left = bound(known, lambda known: F.transform(state["cells"], lambda cell: without(cell, known)))
+            return F.struct(
+                F.filter(left, lambda c: (c["n"] != 0) | (c["key"] != 0)).alias("cells"),
+                F.concat(state["added"], found["added"]).alias("added"),
+                F.concat(state["removed"], found["removed"]).alias("removed"),
             )
 
-        left = F.filter(F.transform(state["cells"], without), lambda c: (c["n"] != 0) | (c["key"] != 0))
-        return F.struct(left.alias("cells"), F.concat(state["found"], found).alias("found"))
+        pure = F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (check_value(c["key"]) == c["check"]))
+        found = bound(pure, lambda pure: F.struct(keys(pure, 1).alias("added"), keys(pure, -1).alias("removed")))
+        return F.when(F.size(state["cells"]) == 0, state).otherwise(bound(found, after))
 
-    start = F.struct(cells.alias("cells"), F.array().cast("array<struct<n:bigint,key:bigint,check:bigint>>").alias("found"))
+    none = F.array().cast("array<bigint>")
+    start = F.struct(cells.alias("cells"), none.alias("added"), none.alias("removed"))
     return F.aggregate(F.sequence(F.lit(1), F.lit(PEELS)), start, step)
 
 
@@ -104,8 +127,8 @@ def differences(pairs: DataFrame, by: list[str]) -> DataFrame:
         cells = sketch(entries, [*by, "table"], LONG).groupBy(*by, "table").agg(F.collect_list(F.struct("cell", "n", "key", "check")).alias("cells"))
         result = cells.select(*by, peeled(F.col("cells"), LONG).alias("p")).groupBy(*by).agg(
             F.sum(F.size("p.cells")).alias("left"),
-            F.sum(F.size(F.filter("p.found", lambda k: k["n"] > 0))).alias("only_a"),
-            F.sum(F.size(F.filter("p.found", lambda k: k["n"] < 0))).alias("only_b"),
+            F.sum(F.size("p.added")).alias("only_a"),
+            F.sum(F.size("p.removed")).alias("only_b"),
         )
         result = stored(result, "differences")
         solved = result.where("left = 0").drop("left")
