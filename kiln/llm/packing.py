@@ -83,11 +83,12 @@ class WordTokenizer:
         return out
 
     def _learn(self, words: Iterable[str]) -> None:
-        """Remember the ids of ``words``.  Punctuation behind a word is a token of its own."""
+        """Remember the ids of ``words``.  Punctuation behind letters is a token of its own,
+        but not behind a mark, which lower-casing a dotted capital I leaves at its end."""
         parts, alone = [], []
         for word in words:
             stem = word.rstrip(punctuation)
-            if stem.isalpha():
+            if stem.lower().isalpha():
                 parts.append((word, stem, word[len(stem) :]))
             else:
                 alone.append(word)

@@ -11,7 +11,7 @@ from kiln.llm.queries import tokenizer_path
 
 
 def test_packed_pieces_hold_every_token_once(spark):
-    rows = texts() | {900: "a\x1cb c", 901: "İstanbul'S <|endoftext|>x e\u0301", 902: "Ａ\u3000b\u2028c"}
+    rows = texts() | {900: "a\x1cb c", 901: "İstanbul'S <|endoftext|>x e\u0301", 902: "Ａ\u3000b\u2028c", 903: "İ, aİ."}
     pieces = packing.pack(documents(spark, rows), tokenizer_path()).collect()
     tokenizer = Tokenizer.from_file(tokenizer_path())
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
