@@ -104,7 +104,11 @@ def orphan_set(prepared: DataFrame, entity: Entity, parent_keys: Mapping[str, Da
 def clean_entity(raw: DataFrame, entity: Entity, parent_keys: Mapping[str, DataFrame] | None = None) -> Cleaned:
     """Clean one raw entity table; facts need the clean parents' key sets."""
     prepared = prepare(raw, entity)
-    rows = deduplicate(prepared, entity)
+    return judged(deduplicate(prepared, entity), prepared, entity, parent_keys)
+
+
+def judged(rows: DataFrame, prepared: DataFrame, entity: Entity, parent_keys: Mapping[str, DataFrame] | None = None) -> Cleaned:
+    """``rows`` under the entity's rules; their references are among those of ``prepared``."""
     if entity.parent_refs:
         if parent_keys is None:
             raise ValueError(f"{entity.name} needs the clean students and courses")

@@ -220,6 +220,12 @@ def signup_cohort_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.signup_cohort_activity(shared(_silver(spark, tables_dir), ("students", *FACTS)))
 
 
+def hidden_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys that cleaning loses to an invalid first row although a later row with the key is valid."""
+    raws = read_raw(spark, tables_dir)
+    return insights.hidden_corrections(raws, clean_tables(raws))
+
+
 # Checks and estimates ---------------------------------------------------------
 
 

@@ -6,8 +6,10 @@ from decimal import Decimal
 from datasets import data_dir
 
 from kiln import queries as jobs
+from kiln.pipeline import empty_raw
 from kiln.plans import insights, marts
 from kiln.plans.cleaning import FrozenSilver, clean_tables, read_raw
+from kiln.plans.entities import ENTITIES
 
 
 def test_reports_follow_from_the_clean_tables(spark):
@@ -42,6 +44,30 @@ def test_reports_follow_from_the_clean_tables(spark):
     assert got == {k: (len(v), sizes.count(k[0])) for k, v in active.items()}
 
 
+def test_valid_rows_behind_invalid_first_ones_are_found(spark):
+    """Made-up deliveries: student 1 and payment 7 are corrected later, student 2 never, student 3 was right at first."""
+    raws = {n: empty_raw(spark, n) for n in ENTITIES}
+
+    def rows(name, *given):
+        columns = [*ENTITIES[name].columns, "src_file", "src_line"]
+        return spark.createDataFrame([tuple(dict(r).get(c) for c in columns) for r in given], raws[name].schema)
+
+    def student(key, city, file, line):
+        return {"student_id": key, "name": "Ann Lee", "email": "a@example.com", "city": city, "src_file": file, "src_line": line}
+
+    def payment(amount, line):
+        return {"payment_id": "7", "student_id": "3", "course_id": "101", "amount": amount, "method": "Cash", "src_file": "p", "src_line": line}
+
+    raws["students"] = rows(
+        "students", student("1", None, "a", 2), student(" 1", "Rome", "b", 9), student("1", "Oslo", "b", 3), student("1", "Oslo", "b", 3),
+        student("2", None, "a", 3), student("2", None, "b", 4), student("3", "Bern", "a", 4), student("3", None, "b", 5),
+    )
+    raws["courses"] = rows("courses", {"course_id": "101", "course_name": "Basics", "category": "data", "price": "99", "src_file": "c", "src_line": 2})
+    raws["payments"] = rows("payments", payment("5", 2), payment("80", 3))
+    found = {tuple(r) for r in insights.hidden_corrections(raws, clean_tables(raws)).drop("reason").collect()}
+    assert found == {("students", 1, "a", 2, "b", 3, 2), ("payments", 7, "p", 2, "p", 3, 1)}
+
+
 def test_marts_are_numbered_in_their_stated_order(spark):
     found = jobs.mart_reader(spark, data_dir("sf0.001")).where("mart_name = 'monthly_revenue_summary'").orderBy("row_no").collect()
     assert [r.row_no for r in found] == list(range(1, len(found) + 1))
