@@ -3,7 +3,7 @@
 1. Every document's shingle set gives band keys: hashes of a few minima each.  Sets
    that meet in a band are candidates.  Documents with equal sets form one class, and
    only one of each class goes on.
-2. Candidates get a packed signature, the lowest bit of each of many minima.  Counting
+2. Candidates get a packed signature, one scrambled bit of each of many minima.  Counting
    equal bits, corrected for those equal by chance, bounds a pair's similarity.
 3. Pairs that the signature leaves open are confirmed on the full sets.
 
@@ -84,12 +84,14 @@ def band_keys(docs: DataFrame, words: int, similarity: float) -> DataFrame:
 
 
 def signatures(docs: DataFrame, words: int) -> DataFrame:
-    """doc_id, the packed signature as an array of longs, and the sorted shingle set as bytes."""
+    """doc_id, the packed signature as an array of longs, and the sorted shingle set as bytes.
+
+    A minimum is scrambled before its bit is taken: an odd factor leaves a hash's lowest bit as it was."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [shingles(text.as_py(), words) for text in batch["text"]]
-            bits = [np.packbits((_minima(s, SIGNATURE_BITS) & np.uint64(1)).astype(bool)).view(np.int64) for s in found]
+            bits = [np.packbits((mixed(_minima(s, SIGNATURE_BITS)) & np.uint64(1)).astype(bool)).view(np.int64) for s in found]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(bits, pa.list_(pa.int64())), pa.array([s.tobytes() for s in found], pa.binary())], ["doc_id", "bits", "shingles"]
             )

@@ -3,7 +3,7 @@ import random
 import re
 
 import pytest
-from corpus_rows import documents, texts
+from corpus_rows import documents, sentence, texts
 from datasets import data_dir
 
 from kiln.llm.components import connected_components
@@ -58,6 +58,16 @@ def test_near_duplicates_match_all_pairs(spark, words, similarity):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in found)
 
 
+@pytest.mark.parametrize(("words", "similarity"), [(3, 0.85), (5, 0.8)])
+def test_short_texts_just_alike_enough_are_linked(spark, words, similarity):
+    rows = {}
+    for i in range(150):
+        rows[2 * i] = sentence(1000 + i, 8)
+        rows[2 * i + 1] = f"{rows[2 * i]} more"
+    found = near_duplicates(documents(spark, rows), words, similarity).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == expected_groups(rows, words, round(100 * similarity))
+
+
 def test_near_duplicates_of_a_corpus_match_all_pairs(spark):
     docs = read(spark, data_dir("sf0.001"), "documents")
     rows = {r["doc_id"]: r["text"] for r in docs.collect()}
