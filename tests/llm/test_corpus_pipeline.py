@@ -1,5 +1,6 @@
 import corpus_pipeline
-from corpus_rows import documents
+from corpus_rows import documents, sentence
+from pyspark.sql import Row
 
 from kiln.sinks.store import stored
 
@@ -26,3 +27,14 @@ def test_a_kept_row_is_not_lost_to_a_dropped_one_with_its_id(spark):
     docs = docs.union(spark.createDataFrame([(2, "new"), (None, "lone")], docs.schema))
     left = corpus_pipeline.exact_copies(spark, docs, "").collect()
     assert {(1, "same"), (3, "other"), (2, "new"), (None, "lone")} <= {tuple(r) for r in left}
+
+
+def test_one_row_stays_of_copies_that_share_an_id_or_have_none(spark):
+    near = sentence(7, 200)
+    rows = [(1, "same"), (1, "same"), (None, "same"), (None, "lone"), (None, "lone"), (2, near), (2, f"{near} more"), (None, f"{near} end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.exact_copies(spark, docs, "")
+    assert sorted(map(str, left.collect())) == sorted(str(Row(doc_id=i, text=t)) for i, t in [rows[0], rows[3], *rows[5:]])
+    left = corpus_pipeline.near_copies(spark, docs, "").collect()
+    assert [(r["doc_id"], r["text"]) for r in left if r["text"] == "same"] == [(1, "same")]
+    assert sum(r["text"] == "lone" for r in left) == 1 and [r["doc_id"] for r in left if r["text"].startswith(near)] == [2]
