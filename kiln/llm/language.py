@@ -23,6 +23,10 @@ LONGEST = 3
 # About this many labelled documents of each language are read to fit its profile.
 FIT_DOCS = 2000
 UNKNOWN = "und"
+# A text is in a known language if it scores LENIENCE times what all but RARE of the labelled
+# beginnings with about as many n-grams reach.  Fewer than ENOUGH of them teach nothing.
+STARTS = (3, 6, 12, 25, 50, 100, 200, 400)
+LENIENCE, RARE, ENOUGH = 0.8, 0.01, 50
 # Characters handled at once, so that memory stays bounded for any length of text.
 BLOCK = 1 << 20
 # Stands for whatever lies between two runs of letters.
@@ -74,6 +78,16 @@ def top_grams(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return codes[np.lexsort((codes, -counts))][:PROFILE]
 
 
+def _chosen(labelled: DataFrame, fit_docs: int) -> DataFrame | None:
+    """About ``fit_docs`` labelled documents of each language, or None if there are none at all."""
+    rows = labelled.where("lang is not null and text is not null").select("doc_id", "lang", "text")
+    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    if not sizes:
+        return None
+    share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, fit_docs / n))])
+    return rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+
+
 def fit_profiles(labelled: DataFrame, fit_docs: int = FIT_DOCS) -> dict[str, list[int]]:
     """A profile for each ``lang`` of ``labelled``, from its ``text``.
 
@@ -81,12 +95,9 @@ def fit_profiles(labelled: DataFrame, fit_docs: int = FIT_DOCS) -> dict[str, lis
     ``doc_id``; rows without language or text are left out.  Counting is spread over
     the cluster; the driver gets ``PROFILE`` n-grams per language.
     """
-    rows = labelled.where("lang is not null and text is not null").select("doc_id", "lang", "text")
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
-    if not sizes:
+    chosen = _chosen(labelled, fit_docs)
+    if chosen is None:
         return {}
-    share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, fit_docs / n))])
-    chosen = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -103,9 +114,11 @@ def fit_profiles(labelled: DataFrame, fit_docs: int = FIT_DOCS) -> dict[str, lis
     return profiles
 
 
-def detector(profiles: dict[str, list[int]]):
-    """A column function from text to struct(lang, score); score is 1 for a document
-    whose ranks equal the profile's and 0 for one that shares nothing with it."""
+def detector(profiles: dict[str, list[int]], least: dict[int, float] | None = None):
+    """A column function from text to struct(lang, score, level); score is 1 for a document
+    whose ranks equal the profile's and 0 for one that shares nothing with it.  ``level`` is
+    the number of bits of its number of n-grams; with ``least``, a text that scores 0 or less
+    than its level's least score is in no known language."""
     names = sorted(profiles)
     tables = []
     for name in names:
@@ -113,10 +126,10 @@ def detector(profiles: dict[str, list[int]]):
         order = np.argsort(grams)
         tables.append((grams[order], order))
 
-    def judge(text: str | None) -> tuple[str, float]:
+    def judge(text: str | None) -> tuple[str, float, int]:
         grams = top_grams(*ngram_counts(text or ""))
         if not len(grams) or not tables:
-            return UNKNOWN, 0.0
+            return UNKNOWN, 0.0, 0
         rank = np.arange(len(grams))
         scores = []
         for known, ranks in tables:
@@ -124,20 +137,37 @@ def detector(profiles: dict[str, list[int]]):
             off = np.where(known[at] == grams, np.minimum(np.abs(ranks[at] - rank), PROFILE), PROFILE)
             scores.append(1.0 - off.sum() / (PROFILE * len(grams)))
         best = int(np.argmax(scores))
-        return names[best], float(scores[best])
+        level = len(grams).bit_length()
+        foreign = least is not None and (scores[best] <= 0 or scores[best] < least.get(level, 0.0))
+        return UNKNOWN if foreign else names[best], float(scores[best]), level
 
-    @F.pandas_udf("lang string, score double")
+    @F.pandas_udf("lang string, score double, level long")
     def detect(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([judge(t) for t in texts], columns=["lang", "score"])
+        return pd.DataFrame([judge(t) for t in texts], columns=["lang", "score", "level"])
 
     return detect
 
 
-def predict(docs: DataFrame, profiles: dict[str, list[int]]) -> DataFrame:
+def least_scores(labelled: DataFrame, profiles: dict[str, list[int]], fit_docs: int = FIT_DOCS // 4) -> dict[int, float]:
+    """For each level of :func:`detector` the least score of a text in one of the known languages.
+
+    Learned from ``labelled`` documents and their beginnings, since short texts score differently
+    from long ones; ``profiles`` should come from other documents."""
+    chosen = _chosen(labelled, fit_docs)
+    if chosen is None:
+        return {}
+    texts = chosen.select(F.explode(F.array(*[F.substring("text", 1, n) for n in STARTS], "text")).alias("text"))
+    found = texts.select(detector(profiles)("text").alias("d")).select("d.*").groupBy("level")
+    levels = found.agg(F.percentile_approx("score", RARE).alias("low"), F.count("*").alias("n")).where(F.col("n") >= ENOUGH)
+    return {r["level"]: LENIENCE * r["low"] for r in levels.collect()}
+
+
+def predict(docs: DataFrame, profiles: dict[str, list[int]], least: dict[int, float] | None = None) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``, from the whole ``text`` alone.
 
     A NULL text or one without a letter is ``und`` with score 0, as is every text when
-    there are no profiles.  Rows and all other columns stay as they are.
+    there are no profiles.  With the :func:`least_scores` a text in none of the profiles'
+    languages is ``und`` too.  Rows and all other columns stay as they are.
     """
-    found = docs.withColumn("lang_pred", detector(profiles)("text"))
+    found = docs.withColumn("lang_pred", detector(profiles, least)("text"))
     return found.withColumns({"score": F.col("lang_pred.score"), "lang_pred": F.col("lang_pred.lang")})

@@ -1,7 +1,9 @@
 import corpus_pipeline
 from corpus_rows import documents, sentence
+from datasets import data_dir
 from pyspark.sql import Row
 
+from kiln.llm.queries import read
 from kiln.sinks.store import stored
 
 
@@ -38,3 +40,11 @@ def test_one_row_stays_of_copies_that_share_an_id_or_have_none(spark):
     left = corpus_pipeline.near_copies(spark, docs, "").collect()
     assert [(r["doc_id"], r["text"]) for r in left if r["text"] == "same"] == [(1, "same")]
     assert sum(r["text"] == "lone" for r in left) == 1 and [r["doc_id"] for r in left if r["text"].startswith(near)] == [2]
+
+
+def test_texts_in_an_unlearned_language_go_and_clean_ones_stay(spark):
+    docs = read(spark, data_dir("sf0.01"), "documents").select("doc_id", "text", "lang")
+    foreign = ["Привет, это русский текст о погоде и новостях", "今天天气很好，我们去公园散步", "To jest polski tekst o pogodzie i wiadomościach z naszego miasta"]
+    more = spark.createDataFrame([(-1 - i, t, None) for i, t in enumerate(foreign)], docs.schema)
+    left = {r["doc_id"] for r in corpus_pipeline.known_language(spark, docs.union(more), "").collect()}
+    assert left == {r["doc_id"] for r in docs.where("text rlike '[a-zA-Z]'").collect()}
