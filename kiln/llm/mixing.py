@@ -11,6 +11,8 @@ the start of one more pass.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +24,8 @@ from kiln.sinks.store import stored
 # over slices and within one slice, never over a whole leaf.
 SLICES = 1024
 MISSING = "(none)"
+# The weight of a value that a level's weights do not list, as a part of their smallest above 0.
+UNLISTED = 0.5
 
 
 def word_count(text: Column) -> Column:
@@ -29,11 +33,16 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long")
 
 
+def _weight(name: str, weights: Mapping[str, float]) -> Column:
+    if not weights:
+        return F.lit(1.0)
+    unlisted = UNLISTED * min((float(w) for w in weights.values() if w > 0), default=1.0)
+    return F.coalesce(F.create_map(*[F.lit(x) for k, w in weights.items() for x in (k, float(w))])[F.col(name)], F.lit(unlisted))
+
+
 def _shares(groups: DataFrame, parent: Sequence[str], name: str, weights: Mapping[str, float]) -> DataFrame:
     """``give`` for each of ``groups`` (supply, budget of the parent): weighted shares that never exceed the supply."""
-    weight = F.lit(1.0)
-    if weights:
-        weight = F.coalesce(F.create_map(*[F.lit(x) for k, w in weights.items() for x in (k, float(w))])[F.col(name)], F.lit(0.0))
+    weight = _weight(name, weights)
     siblings = Window.partitionBy(*parent)
     # From the group that runs short first to the one that runs short last.
     ordered = siblings.orderBy(F.col("weight") == 0, F.col("supply") / F.nullif("weight", F.lit(0.0)), name)
@@ -53,10 +62,13 @@ def leaf_budgets(leaves: DataFrame, weights: Mapping[str, Mapping[str, float]],
 
     The whole budget is ``share`` of all tokens; a leaf can give its tokens ``epochs``
     times.  ``weights`` maps each level, outermost first, to the weights of its values: an
-    empty mapping weighs all alike, a value that a mapping lacks gets nothing.
+    empty mapping weighs all alike, a value that a mapping lacks has ``UNLISTED`` times its
+    smallest weight above 0.  Only a weight of 0 leaves a group out, and a branch is not
+    counted on for the tokens of such groups.
     """
     levels = list(weights)
-    supplied = leaves.withColumn("supply", F.col("tokens") * float(epochs))
+    usable = reduce(and_, (_weight(name, weights[name]) > 0 for name in levels), F.lit(True))
+    supplied = leaves.withColumn("supply", F.when(usable, F.col("tokens") * float(epochs)).otherwise(0.0))
     # Every group hangs below one root, so that the first level has a parent as well.
     budgets = supplied.groupBy(F.lit(0).alias("root")).agg((F.sum("tokens") * float(share)).alias("budget"))
     for depth, name in enumerate(levels):

@@ -50,6 +50,13 @@ def test_a_shortage_goes_to_siblings_first(spark):
     assert {(r["top"], r["leaf"]): round(r["budget"], 6) for r in found.collect()} == {("a", "x"): 10, ("b", "x"): 195, ("b", "z"): 195}
 
 
+def test_unlisted_groups_take_part_and_unusable_ones_are_not_counted_on(spark):
+    leaves = spark.createDataFrame([("a", "x", 100), ("a", "z", 900), ("b", "x", 800), ("(none)", "x", 200)], "top string, leaf string, tokens long")
+    found = leaf_budgets(leaves, {"top": {"a": 1, "b": 1}, "leaf": {"x": 1, "z": 0}}, share=0.5, epochs=1)
+    # a can only give 100 of its 400; b and the group without a listed weight share the other 900 as 2 to 1, as far as they can.
+    assert {(r["top"], r["leaf"]): round(r["budget"], 6) for r in found.collect()} == {("a", "x"): 100, ("a", "z"): 0, ("b", "x"): 700, ("(none)", "x"): 200}
+
+
 def test_the_mixture_meets_its_budgets(spark):
     docs = documents(spark, {i: "word " * (1 + i % 50) for i in range(3000)} | {5000: None, 5001: ""})
     found = mix(docs, {"lang": docs["lang"]}, {"lang": {"en": 3, "de": 1, "(none)": 0}}, share=0.6, epochs=2, seed=4)
