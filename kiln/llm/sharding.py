@@ -2,8 +2,8 @@
 
 Documents with equal texts are linked.  They start in shards by hash of doc_id; then in
 each round every group votes, its members propose to move to the shard that holds most of
-it, and as many moves are made as the quotas of the shards allow.  Documents without links
-come last and fill every shard to the same number of bytes.
+it among those with room for all of it, and as many moves are made as the quotas of the
+shards allow.  Documents without links come last and fill every shard to the same number of bytes.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ from kiln.operators.keys import measure
 from kiln.sinks.store import stored
 
 SHARDS = 40
-ROUNDS = 6
+# At most; they end once every group is in one place.
+ROUNDS = 16
 # Moves are allowed by slices of their random order, in whole slices.
 SLICES = 256
 # So many of the largest documents without links are placed one by one, each into the
@@ -41,14 +42,22 @@ def propagate(linked: DataFrame, shards: int, capacity: float) -> DataFrame:
     """``linked`` (doc_id, size, link, ...) with a ``shard`` for each row, its link's members together
     as far as no shard exceeds ``capacity`` bytes by the moves."""
     placed = stored(linked.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int")), "labels")
-    for _ in range(ROUNDS):
-        votes = placed.groupBy("link", "shard").agg(F.sum("size").alias("bytes"))
-        wanted = votes.groupBy("link").agg(F.max_by("shard", F.struct("bytes", "shard")).alias("wanted"), F.sum("bytes").alias("link_bytes"))
-        # A group too large to move as one moves by its members.
-        unit = F.when(F.col("link_bytes") > capacity / 8, F.xxhash64("link", "doc_id")).otherwise(F.xxhash64("link"))
-        proposed = placed.join(wanted, "link").withColumn("slice", F.pmod(unit, F.lit(SLICES)).cast("int"))
-        moving = F.col("shard") != F.col("wanted")
+    for turn in range(ROUNDS):
         room = [capacity - load for load in _loads(placed, shards)]
+        votes = placed.groupBy("link", "shard").agg(F.sum("size").alias("bytes"))
+        held = votes.groupBy("link").agg(F.map_from_entries(F.collect_list(F.struct("shard", "bytes"))).alias("held"), F.sum("bytes").alias("link_bytes"))
+
+        def offer(s: Column) -> Column:
+            own, free = F.coalesce(F.try_element_at("held", s), F.lit(0)), _looked_up(room, s)
+            # The best shard has room for the whole group, or else any room, and holds most of it.
+            return F.struct((free >= F.col("link_bytes") - own).alias("fits"), (free > 0).alias("open"), own.alias("own"), F.xxhash64("link", s, F.lit(turn)).alias("chance"), s.alias("shard"))
+
+        best = F.array_max(F.transform(F.sequence(F.lit(0), F.lit(shards - 1)), offer))
+        wanted = held.where(F.size("held") > 1).select("link", "link_bytes", best["shard"].alias("wanted"))
+        # Only a group that would overfill a shard alone moves by its members.
+        unit = F.when(F.col("link_bytes") > capacity, F.xxhash64("link", "doc_id", F.lit(turn))).otherwise(F.xxhash64("link", F.lit(turn)))
+        proposed = placed.join(wanted, "link", "left").withColumn("slice", F.pmod(unit, F.lit(SLICES)).cast("int"))
+        moving = F.coalesce(F.col("shard") != F.col("wanted"), F.lit(False))
         allowed = [0] * shards
         stopped: set[int] = set()
         asked = proposed.where(moving).groupBy("wanted", "slice").agg(F.sum("size").alias("bytes"))
@@ -60,7 +69,9 @@ def propagate(linked: DataFrame, shards: int, capacity: float) -> DataFrame:
                 room[to] -= r["bytes"]
                 allowed[to] = r["slice"] + 1
         if not any(allowed):
-            break
+            if not stopped:
+                break
+            continue
         moves = moving & (F.col("slice") < _looked_up(allowed, F.col("wanted")))
         placed = stored(proposed.withColumn("shard", F.when(moves, F.col("wanted")).otherwise(F.col("shard"))).select(placed.columns), "labels")
     return placed

@@ -85,6 +85,15 @@ def test_chats_are_legal_whole_and_in_order(spark):
     assert "".join(r["rendered"] for r in by[2]) == "<|user|>\nhi\nhi\n<|assistant|>\n\n"
 
 
+def test_every_group_of_copies_that_fits_is_in_one_shard(spark):
+    rows = [f"single {i} " * 20 for i in range(3000)] + [f"large {i % 6} " * 20 for i in range(1000)] + [f"five {i % 100} " * 20 for i in range(500)]
+    found = shard_documents(documents(spark, dict(enumerate(rows))), shards=10).collect()
+    places = defaultdict(set)
+    for r in found:
+        places[rows[r["doc_id"]]].add(r["shard"])
+    assert Counter(map(len, places.values())) == {1: len(places)}
+
+
 def test_shards_are_even_and_keep_copies_together(spark):
     rows = {i: sentence(i, 3 + i % 90) for i in range(2600)} | {3000 + i: f"copy {i % 60} " * 9 for i in range(300)} | {4000 + i: "hot " * 40 for i in range(1200)} | {9000: None, 9001: ""}
     found = shard_documents(documents(spark, rows), shards=10).collect()
