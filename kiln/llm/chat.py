@@ -5,7 +5,7 @@ the user first.  Where the given roles break this, a turn is merged into the one
 given another role, or an empty turn is put before it.  Dynamic programming over the states
 of this automaton finds the cheapest repair of the whole conversation.
 
-A conversation is handled in blocks of ``BLOCK`` turn numbers.  For every state before a block
+A conversation is handled in blocks of at most ``BLOCK`` rows.  For every state before a block
 the cheapest way to every state behind it is found first; chaining these few numbers gives
 the states at the block's borders, and then each block is repaired on its own.
 """
@@ -13,10 +13,11 @@ the states at the block's borders, and then each block is repaired on its own.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
+from kiln.operators.numbering import numbered
 from kiln.sinks.store import stored
 
 BLOCK = 1000
@@ -126,22 +127,29 @@ def format_chats(turns: DataFrame) -> DataFrame:
     NULL role or one of another name gets the role that fits; a NULL text is empty.  Rows
     without a conv_id form one conversation, and a repeated row is a turn of its own.
     """
-    given = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    block = F.coalesce(F.floor(F.col("turn") / BLOCK), F.lit(-(1 << 62)))
-    blocks = stored(turns.groupBy("conv_id", block.alias("block")).agg(F.sort_array(F.collect_list(given)).alias("turns")), "turns")
-    costs = blocks.select("conv_id", "block", border_costs("turns.role").alias("costs"))
-    chains = costs.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("block", "costs"))).alias("line"))
-    borders = chains.select(F.col("conv_id").alias("id"), F.explode(F.arrays_zip("line.block", chained("line.costs").alias("around"))).alias("b"))
-    borders = borders.select("id", F.col("b.block").alias("at"), "b.around.*")
+    given = F.struct("turn", "role", "text")
+    rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    # The last column deals out rows that are equal in all others.
+    rows = rows.withColumn("_given", F.monotonically_increasing_id())
+    line = numbered(rows, [F.col(c) for c in rows.columns], "_place")
+    block = F.floor(F.col("_place") / BLOCK)
+    blocks = stored(line.groupBy("conv_id", block.alias("block")).agg(F.sort_array(F.collect_list(given)).alias("turns")), "turns")
+    costs = blocks.select("conv_id", "block", F.size("turns").alias("rows"), border_costs("turns.role").alias("costs"))
+    earlier = F.sum("rows").over(Window.partitionBy("conv_id").orderBy("block")) - F.col("rows")
+    costs = costs.withColumn("earlier", earlier)
+    chains = costs.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("block", "earlier", "costs"))).alias("line"))
+    zipped = F.arrays_zip("line.block", "line.earlier", chained("line.costs").alias("around"))
+    borders = chains.select(F.col("conv_id").alias("id"), F.explode(zipped).alias("b"))
+    borders = borders.select("id", F.col("b.block").alias("at"), "b.earlier", "b.around.*")
     same = F.col("conv_id").eqNullSafe(F.col("id")) & (F.col("block") == F.col("at"))
     plan = repaired("turns.role", "before", "behind", "first")
-    rows = blocks.join(borders, same).select("conv_id", F.posexplode(F.arrays_zip("turns", plan.alias("plan"))).alias("part", "r"))
+    rows = blocks.join(borders, same).select("conv_id", "earlier", F.posexplode(F.arrays_zip("turns", plan.alias("plan"))).alias("part", "r"))
 
     def header(role: str) -> Column:
         return F.concat(F.lit("<|"), F.col(role), F.lit("|>\n"))
 
     own = F.struct(
-        F.col("r.plan.position").alias("position"), (F.col("part") + 1).alias("part"), F.col("r.turns.turn").alias("turn"), F.col("r.plan.role").alias("role"),
+        F.col("r.plan.position").alias("position"), (F.col("earlier") + F.col("part") + 1).cast("int").alias("part"), F.col("r.turns.turn").alias("turn"), F.col("r.plan.role").alias("role"),
         F.col("r.plan.action").alias("action"), F.concat(F.when(F.col("r.plan.action") == "merge", "").otherwise(header("r.plan.role")), "r.turns.text", F.lit("\n")).alias("rendered"),
     )
     empty = F.struct(

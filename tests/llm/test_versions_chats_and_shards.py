@@ -11,6 +11,7 @@ from kiln.llm import chat, language
 from kiln.llm.fingerprints import compare_versions
 from kiln.llm.queries import document_languages, read
 from kiln.llm.sharding import shard_documents
+from kiln.sinks.store import stored
 
 
 def test_versions_are_as_like_as_their_paragraph_sets(spark):
@@ -85,6 +86,19 @@ def test_chats_are_legal_whole_and_in_order(spark):
     assert "".join(r["rendered"] for r in by[2]) == "<|user|>\nhi\nhi\n<|assistant|>\n\n"
 
 
+def test_no_block_of_a_chat_outgrows_its_bound(spark, monkeypatch):
+    # Made-up turns: many rows without a conversation or a number.
+    seen = []
+    monkeypatch.setattr(chat, "stored", lambda df, label: seen.append(stored(df, label)) or seen[-1])
+    rows = [(None, n % 8, "user", f"t{n}") for n in range(3000)] + [(1, None, "user", "again")] * 2500
+    found = chat.format_chats(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert max(len(r["turns"]) for r in seen[0].collect()) <= chat.BLOCK
+    for conv in (None, 1):
+        own = sorted((r for r in found if r["conv_id"] == conv), key=lambda r: (r["position"], r["part"]))
+        texts = [r["rendered"].split("\n")[-2] for r in own if r["action"] != "insert"]
+        assert texts == [t for _, _, t in sorted((n or 0, role, t) for c, n, role, t in rows if c == conv)]
+
+
 def test_every_group_of_copies_that_fits_is_in_one_shard(spark):
     rows = [f"single {i} " * 20 for i in range(3000)] + [f"large {i % 6} " * 20 for i in range(1000)] + [f"five {i % 100} " * 20 for i in range(500)]
     found = shard_documents(documents(spark, dict(enumerate(rows))), shards=10).collect()
