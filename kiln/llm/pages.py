@@ -4,7 +4,7 @@ The pages of a host are laid over each other: every block of text belongs to a n
 elements with their classes that leads to it.  Where a node shows the same few texts on many
 pages its entropy is low, and it is a template's, not the article's.  A node's importance is that
 entropy, as a share of the most it could be, times the weight of its presentation: nothing for
-elements that are no part of an article by their very name, double for those that hold one.
+elements that are no part of an article by their very name and are not around it, double for those that hold one.
 Nodes of low importance are removed from each page, with all below them.
 
 Hosts with few pages say little about their templates; there the tree of all hosts counts.
@@ -15,6 +15,7 @@ is no template for being copied.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
 from html import unescape
@@ -65,17 +66,34 @@ def _beside(tag: str, names: list[str]) -> bool:
 def blocks(html: str) -> Iterator[tuple[str, str]]:
     """The blocks of text of a page in order, each with its node.
 
-    Elements that are no part of an article by name are left out with all within them.  A line
-    break, like any white space, is one space.  Tags left open, crossed or without a start are fine."""
-    opened: list[tuple[str, str, bool]] = []
+    Elements that are no part of an article by name are left out with all within them, but for
+    those around the article: outside any article or main, with most of the text that the page has
+    in such elements, or most of all its text if it has none there.  A line break, like any white
+    space, is one space.  Tags left open, crossed or without a start are fine."""
+    found = list(_all_blocks(html))
+    inner = [b for b in found if b[3]] or found
+    half = sum(len(text) for _, text, _, _ in inner) / 2
+    held: Counter[int] = Counter()
+    for _, text, beside, _ in inner:
+        for element in beside:
+            held[element] += len(text)
+    for node, text, beside, _ in found:
+        if all(element > 0 and held[element] > half for element in beside):
+            yield node, text
+
+
+def _all_blocks(html: str) -> Iterator[tuple[str, str, tuple[int, ...], bool]]:
+    """Every block with its node, the elements around it that are beside an article by name, and
+    whether it is in an article or main.  Elements have numbers, below 0 where they cannot be around an article."""
+    opened: list[tuple[str, str, tuple[int, ...], bool]] = []
     parts: list[str] = []
     at = 0
 
-    def ended() -> Iterator[tuple[str, str]]:
+    def ended() -> Iterator[tuple[str, str, tuple[int, ...], bool]]:
         text = " ".join(unescape("".join(parts)).split())
         parts.clear()
-        if text and not (opened and opened[-1][2]):
-            yield ">".join(node for _, node, _ in opened), text
+        if text:
+            yield ">".join(o[1] for o in opened), text, opened[-1][2] if opened else (), bool(opened) and opened[-1][3]
 
     while at < len(html):
         tag = TAG.search(html, at)
@@ -93,12 +111,12 @@ def blocks(html: str) -> Iterator[tuple[str, str]]:
             continue
         if name in INLINE:
             hidden = not tag[1] and name not in VOID and _beside(name, _words(tag[3]))
-            if not hidden and not any(t == name for t, _, _ in opened):
+            if not hidden and not any(o[0] == name for o in opened):
                 parts.append(" " if name == "br" else "")
                 continue
         yield from ended()
         if tag[1]:
-            if any(t == name for t, _, _ in opened):
+            if any(o[0] == name for o in opened):
                 while opened.pop()[0] != name:
                     pass
         elif name not in VOID:
@@ -106,7 +124,12 @@ def blocks(html: str) -> Iterator[tuple[str, str]]:
             if opened and opened[-1][0] in same:
                 opened.pop()
             names = _words(tag[3])
-            opened.append((name, ".".join([name, *names]), _beside(name, names) or bool(opened and opened[-1][2])))
+            beside, within = opened[-1][2:] if opened else ((), False)
+            if _beside(name, names):
+                # Of elements made for something else only a form is put around whole pages.
+                around = not within and (name not in NO_ARTICLE or name == "form")
+                beside = (*beside, at if around else -at)
+            opened.append((name, ".".join([name, *names]), beside, within or name in ARTICLE))
     yield from ended()
 
 

@@ -1,6 +1,6 @@
 import re
 
-from kiln.llm.pages import extract
+from kiln.llm.pages import blocks, extract
 from kiln.llm.urls import judge_urls
 
 RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"), ("net", "/es/", "block"), ("net", "/e", "block"), ("net", "/es/a/", "allow")]
@@ -39,6 +39,15 @@ def test_only_the_article_remains(spark):
     assert texts[2] == texts[3] == "" and texts[4] == "plain < text & more"
 
 
+def test_an_article_is_not_lost_by_a_name_around_it():
+    story, menu = "A long story about the town and its river.", "<div class='sidebar'>Other news</div>"
+    for start, end in [("<div class='content with-sidebar'><article>", "</article>"), ("<div id=search-results><div><main>", "</main></div>"), ("<div class=with-sidebar>", ""), ("<form action=x>", "</form>")]:
+        assert [text for _, text in blocks(f"<body>{menu}{start}<p>{story}</p>{menu}{end}</div></body>")] == [story]
+    comments = f"<section id=comments><p>{story * 9}</p></section>"
+    assert [text for _, text in blocks(f"<main><p>{story}</p>{comments}</main>{comments}<nav>Home</nav>")] == [story]
+    assert not list(blocks("<nav>Home</nav>"))
+
+
 def test_text_repeated_over_a_site_is_its_template(spark):
     page = "<body><div class=x1>Offer {offer} of the day</div><div class=x2><p>Story {n} of the town</p></div></body>"
     rows = [(n, f"http://{'big' if n % 4 else f'small{n % 8}'}.org/{n}", page.format(offer=n % 3, n=n)) for n in range(200)]
