@@ -100,8 +100,9 @@ def test_no_block_of_a_chat_outgrows_its_bound(spark, monkeypatch):
 
 
 def test_every_group_of_copies_that_fits_is_in_one_shard(spark):
-    rows = [f"single {i} " * 20 for i in range(3000)] + [f"large {i % 6} " * 20 for i in range(1000)] + [f"five {i % 100} " * 20 for i in range(500)]
-    found = shard_documents(documents(spark, dict(enumerate(rows))), shards=10).collect()
+    # 26 groups take half a shard each.
+    rows = [f"single {i} " * 20 for i in range(3000)] + [f"large {i % 26} " * 20 for i in range(26 * 75)] + [f"five {i % 60} " * 20 for i in range(300)]
+    found = shard_documents(documents(spark, dict(enumerate(rows))), shards=40).collect()
     places = defaultdict(set)
     for r in found:
         places[rows[r["doc_id"]]].add(r["shard"])
