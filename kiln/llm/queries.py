@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm import chat, exact, fingerprints, language, mixing, near, packing, pages, sharding, urls
+from kiln.llm import chat, contamination, divergence, exact, fingerprints, language, mixing, near, packing, pages, search, sharding, urls
 from kiln.sources.tables import table_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -102,3 +102,18 @@ def version_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def chat_turns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All conversations with their roles repaired, rendered turn by turn."""
     return chat.format_chats(read(spark, tables_dir, "conversations"))
+
+
+def source_divergences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and which words set each apart."""
+    return divergence.source_divergences(read(spark, tables_dir, "documents"))
+
+
+def ranked_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifty best documents for the text of every benchmark item."""
+    return search.search(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents hold passages of which benchmark items, and how many of their words those are."""
+    return contamination.contamination(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
