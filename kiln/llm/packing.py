@@ -12,17 +12,19 @@ from __future__ import annotations
 
 from bisect import bisect_left, insort
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 from string import punctuation
+from threading import Timer
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 from tokenizers import Tokenizer
 
 CAPACITY = 4096
@@ -30,9 +32,11 @@ SHORTEST = 64
 END_OF_DOCUMENT = 2
 # Words whose token ids a Python worker remembers, characters tokenized at a time, and
 # pieces handed over at a time.
-REMEMBERED = 400_000
+REMEMBERED = 800_000
 BLOCK = 1 << 20
 ROWS = 4096
+# Seconds without a task after which a worker forgets them, since other jobs use its memory too.
+IDLE = 3
 # How the vocabulary marks a token that ends a word, and words tokenized in one line.
 WORD_END = "</w>"
 LINE = 100
@@ -44,7 +48,7 @@ class Piece(NamedTuple):
     doc_id: object
     start: int
     length: int
-    ids: bytes
+    ids: bytes | int
     doc_tokens: int
 
 
@@ -84,18 +88,24 @@ class WordTokenizer:
 
     def _learn(self, words: Iterable[str]) -> None:
         """Remember the ids of ``words``.  Punctuation behind letters is a token of its own,
-        but not behind a mark, which lower-casing a dotted capital I leaves at its end."""
-        parts, alone = [], []
-        for word in words:
-            stem = word.rstrip(punctuation)
-            if stem.lower().isalpha():
-                parts.append((word, stem, word[len(stem) :]))
-            else:
-                alone.append(word)
-        stems = self._letters(list({stem for _, stem, _ in parts}))
-        marks = list({mark for _, _, mark in parts})
+        but not behind a mark, which lower-casing a dotted capital I leaves at its end.
+
+        Plain lists and dicts of texts keep Python's garbage collector idle, whose passes would take most of the time."""
+        words = list(words)
+        stems = [word.rstrip(punctuation) for word in words]
+        # The tokenizer lower-cases; for ASCII that is known to be the same here.
+        stems = [stem.lower() if stem.isascii() else stem for stem in stems]
+        new = {stem for stem in stems if stem not in self.known and stem.lower().isalpha()}
+        found = self._letters(list(new))
+        marks = list({word[len(stem) :] for word, stem in zip(words, stems, strict=True)})
         mark_ids = dict(zip(marks, self._encoded(marks), strict=True))
-        self.known.update((word, stems[stem] + mark_ids[mark]) for word, stem, mark in parts)
+        alone = []
+        for word, stem in zip(words, stems, strict=True):
+            own = found.get(stem) or (self.known.get(stem) if stem.lower().isalpha() else None)
+            if own is None:
+                alone.append(word)
+            else:
+                self.known[word] = own + mark_ids[word[len(stem) :]]
         self.known.update(zip(alone, self._encoded(alone), strict=True))
 
     def ids(self, texts: list[str]) -> list[bytes]:
@@ -119,6 +129,22 @@ def word_tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
+_forgetting: list[Timer] = []
+
+
+def forget_when_idle() -> None:
+    """Drop the worker's tokenizers unless :func:`stay_awake` is called in time."""
+    stay_awake()
+    _forgetting.append(Timer(IDLE, word_tokenizer.cache_clear))
+    _forgetting[0].daemon = True
+    _forgetting[0].start()
+
+
+def stay_awake() -> None:
+    while _forgetting:
+        _forgetting.pop().cancel()
+
+
 def cut_lengths(n: int) -> list[int]:
     """Lengths of the pieces that a document of ``n`` tokens is cut into."""
     out = [CAPACITY] * (n // CAPACITY)
@@ -143,29 +169,30 @@ def fitted(pieces: Iterable[Piece]) -> Iterator[list[Piece]]:
     yield from bins
 
 
-def sequences(documents: Iterable[tuple[object, bytes]]) -> Iterator[list[Piece]]:
+def sequences(documents: Iterable[tuple[object, bytes]], content: Callable[[bytes], bytes | int] = bytes) -> Iterator[list[Piece]]:
     """Full sequences as their classes fill, then those of the rest.  Memory holds at most
-    one unfilled sequence per class."""
+    one unfilled sequence per class.  Pieces carry what ``content`` makes of their ids."""
     classes: dict[int, list[Piece]] = defaultdict(list)
     for doc_id, ids in documents:
         start, total = 0, len(ids) // 4
         for length in cut_lengths(total):
             waiting = classes[length]
-            waiting.append(Piece(doc_id, start, length, ids[4 * start : 4 * (start + length)], total))
+            waiting.append(Piece(doc_id, start, length, content(ids[4 * start : 4 * (start + length)]), total))
             start += length
             if len(waiting) == CAPACITY // length:
                 yield classes.pop(length)
     yield from fitted(chain.from_iterable(classes.values()))
 
 
-def pack(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+def pack(docs: DataFrame, tokenizer_path: str, checksums: bool = False) -> DataFrame:
     """The pieces of all documents with their places in sequences of ``CAPACITY`` tokens.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Each document is its
     text's token ids followed by ``END_OF_DOCUMENT``, so a NULL or empty text is that one
     token.  Returns doc_id, start and length (the piece's place in its document), ids (its
     tokens as little-endian unsigned 32-bit numbers), doc_tokens, sequence_id and offset (its
-    place in the sequence, gapless from 0).  Rows that repeat a doc_id are documents of their own.
+    place in the sequence, gapless from 0).  With ``checksums`` the ids stay in the tasks, and
+    ids_crc32, their CRC-32, is returned instead.  Rows that repeat a doc_id are documents of their own.
     """
 
     def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[object, bytes]]:
@@ -183,26 +210,26 @@ def pack(docs: DataFrame, tokenizer_path: str) -> DataFrame:
             yield from zip(names, (ids + end for ids in tokenizer.ids(texts)), strict=True)
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stay_awake()
         first = TaskContext.get().partitionId() << 33
         rows: list[tuple] = []
-        for number, pieces in enumerate(sequences(tokenized(batches))):
+        for number, pieces in enumerate(sequences(tokenized(batches), crc32 if checksums else bytes)):
             offset = 0
             for piece in pieces:
                 rows.append((*piece, first + number, offset))
                 offset += piece.length
             if len(rows) >= ROWS:
-                yield _batch(rows, names)
+                yield _batch(rows, columns)
                 rows = []
         if rows:
-            yield _batch(rows, names)
+            yield _batch(rows, columns)
+        forget_when_idle()
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    names = to_arrow_type(docs.schema["doc_id"].dataType)
-    return docs.select("doc_id", "text").mapInArrow(
-        packed, f"doc_id {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
-    )
+    long = pa.int64()
+    ids = ("ids_crc32", long) if checksums else ("ids", pa.binary())
+    columns = pa.schema([("doc_id", to_arrow_type(docs.schema["doc_id"].dataType)), ("start", long), ("length", long), ids, ("doc_tokens", long), ("sequence_id", long), ("offset", long)])
+    return docs.select("doc_id", "text").mapInArrow(packed, from_arrow_schema(columns))
 
 
-def _batch(rows: list[tuple], names: pa.DataType) -> pa.RecordBatch:
-    kinds = {"doc_id": names, "start": pa.int64(), "length": pa.int64(), "ids": pa.binary(), "doc_tokens": pa.int64(), "sequence_id": pa.int64(), "offset": pa.int64()}
-    return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*rows, strict=True), kinds.values(), strict=True)], list(kinds))
+def _batch(rows: list[tuple], columns: pa.Schema) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in zip(zip(*rows, strict=True), columns.types, strict=True)], schema=columns)

@@ -39,8 +39,7 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every piece of every document lies in the training sequences, with a checksum of its tokens."""
-    pieces = packing.pack(read(spark, tables_dir, "documents"), tokenizer_path())
-    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+    return packing.pack(read(spark, tables_dir, "documents"), tokenizer_path(), checksums=True)
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,4 +1,5 @@
 from collections import defaultdict
+from zlib import crc32
 
 import numpy as np
 from corpus_rows import documents, texts
@@ -25,6 +26,8 @@ def test_packed_pieces_hold_every_token_once(spark):
         assert all(p["doc_tokens"] == len(ids) and len(p["ids"]) == 4 * p["length"] for p in own)
         assert [p["start"] for p in own] == np.cumsum([0, *[p["length"] for p in own]])[:-1].tolist()
     assert not by_doc
+    sums = {(p["doc_id"], p["start"], p["ids_crc32"]) for p in packing.pack(documents(spark, rows), tokenizer_path(), checksums=True).collect()}
+    assert sums == {(p["doc_id"], p["start"], crc32(p["ids"])) for p in pieces}
     for own in by_sequence.values():
         own.sort(key=lambda p: p["offset"])
         ends = np.cumsum([0, *[p["length"] for p in own]])
