@@ -1,15 +1,17 @@
 """Main text of web pages by a site style tree.
 
-The pages of a host are laid over each other: every block of text belongs to a node, the path of
-elements with their classes that leads to it.  Where a node shows the same few texts on many
-pages its entropy is low, and it is a template's, not the article's.  A node's importance is that
-entropy, as a share of the most it could be, times the weight of its presentation: nothing for
-elements that are no part of an article by their very name and are not around it, double for those that hold one.
-Nodes of low importance are removed from each page, with all below them.
-
-Hosts with few pages say little about their templates; there the tree of all hosts counts.
-Pages with the same longest block are copies of one article and count once, so that an article
-is no template for being copied.
+The pages of a host are laid over each other: every element is a node, the path of elements
+with their classes that leads to it.  Where a node's branch, all text in and below it, is the
+same few texts on many pages its entropy is low, and it is a template's, not the article's.
+A node's importance is that entropy, as a share of the most it could be, times the weight of its
+presentation: nothing for elements that are no part of an article by their very name and are not around it, double
+for those that hold one.  Branches of low importance are removed from each page.  An article that
+begins with the same words on every page stays whole, since its branch differs.  A heading is
+judged with what is around it, never alone.
+
+Few pages of a host say little about its templates, so the mean over all hosts counts along as
+if it were some more pages.  An article that is copied must not pass for a template: pages that
+show the same text in a node count once if the longest text outside of it is the same too.
 """
 
 from __future__ import annotations
@@ -31,7 +33,8 @@ from kiln.operators.keys import measure
 from kiln.sinks.store import stored
 
 IMPORTANT = 0.8
-HOST_PAGES = 30
+# The mean over all hosts counts like so many pages of a host.
+EVERYWHERE = 2
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+>|[^>]*>)""", re.S)
 ATTRIBUTE = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
@@ -137,38 +140,47 @@ def _digest(text: str) -> int:
     return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
 
 
+def _branches(node: str) -> list[str]:
+    """``node`` and all nodes above it."""
+    return [node[: m.start()] for m in re.finditer(">", node)] + [node]
+
+
+def _judged(node: str) -> bool:
+    """Whether a node may be removed by itself: any but headings within something else than the whole page."""
+    above, _, own = node.rpartition(">")
+    return not re.match(r"h[1-6](\.|$)", own) or re.match(r"(html|body|)(\.|$)", above.rpartition(">")[2]) is not None
+
+
+def page_contents(html: str) -> dict[str, tuple[int, int]]:
+    """For each node of a page a digest of its branch, and of the longest text outside of it (0 if there is none)."""
+    found = [(node + ">", _digest(text), len(text)) for node, text in blocks(html)]
+    longest = sorted(found, key=lambda f: -f[2])
+    branches: dict[str, int] = {}
+    for node, digest, _ in found:
+        for branch in _branches(node[:-1]):
+            # A digest of the texts in their order, modulo 2 ** 61 - 1.
+            branches[branch] = (branches.get(branch, 1) * 1_000_003 + digest) % ((1 << 61) - 1)
+    return {b: (content, next((d for node, d, _ in longest if not node.startswith(b + ">")), 0)) for b, content in branches.items() if _judged(b)}
+
+
 def style_tree(pages: DataFrame) -> DataFrame:
     """The nodes of little importance of every host, as (host, nodes)."""
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hosts, nodes, found, articles = [], [], [], []
-            for host, html in zip(batch["host"], batch["html"], strict=True):
-                page: dict[str, list[str]] = {}
-                longest = ""
-                for node, text in blocks(html.as_py() or ""):
-                    page.setdefault(node, []).append(text)
-                    longest = max(longest, text, key=len)
-                hosts += [host.as_py()] * len(page)
-                nodes += page
-                found += [_digest("\n".join(texts)) for texts in page.values()]
-                articles += [_digest(longest)] * len(page)
-            columns = [pa.array(hosts, pa.string()), pa.array(nodes, pa.string()), pa.array(found, pa.int64()), pa.array(articles, pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, ["host", "node", "content", "article"])
-
-    shown = pages.select("host", "html").mapInArrow(contents, "host string, node string, content long, article long")
-    counts = stored(shown.distinct().groupBy("host", "node", "content").agg(F.count("*").alias("n")), "contents")
-
-    def entropy(by: list[str], rows: DataFrame) -> DataFrame:
-        total = F.sum("n")
-        spread = F.log(total) - F.sum(F.col("n") * F.log("n")) / total
-        return rows.groupBy(*by).agg(total.alias("pages"), F.when(total > 1, spread / F.log(total)).otherwise(1.0).alias("entropy"))
-
-    own = entropy(["host", "node"], counts)
-    common = F.when(F.col("pages") >= HOST_PAGES, F.col("entropy")).otherwise(1.0).alias("common")
-    everywhere = entropy(["node"], counts.groupBy("node", "content").agg(F.sum("n").alias("n"))).select("node", common)
+            rows = [(host.as_py(), node, *own) for host, html in zip(batch["host"], batch["html"], strict=True) for node, own in page_contents(html.as_py() or "").items()]
+            columns = zip(*rows, strict=True) if rows else [[]] * 4
+            kinds = [pa.string(), pa.string(), pa.int64(), pa.int64()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["host", "node", "content", "outside"])
+
+    shown = pages.select("host", "html").mapInArrow(contents, "host string, node string, content long, outside long")
+    counts = shown.distinct().groupBy("host", "node", "content").agg(F.count("*").alias("n"))
+    total = F.sum("n")
+    spread = F.log(total) - F.sum(F.col("n") * F.log("n")) / total
+    own = stored(counts.groupBy("host", "node").agg(total.alias("pages"), F.when(total > 1, spread / F.log(total)).otherwise(1.0).alias("entropy")), "entropies")
+    everywhere = own.groupBy("node").agg(F.coalesce(F.avg(F.when(F.col("pages") > 1, F.col("entropy"))), F.lit(1.0)).alias("mean"))
     weight = F.when(F.col("node").rlike(rf"(^|>)({'|'.join(sorted(ARTICLE))})\b"), 2.0).otherwise(1.0)
-    importance = weight * F.when(F.col("pages") >= HOST_PAGES, F.col("entropy")).otherwise(F.col("common"))
+    importance = weight * (F.col("pages") * F.col("entropy") + EVERYWHERE * F.col("mean")) / (F.col("pages") + EVERYWHERE)
     return own.join(everywhere, "node").where(importance < IMPORTANT).groupBy("host").agg(F.collect_list("node").alias("nodes"))
 
 
@@ -184,6 +196,7 @@ def main_text(html: pd.Series, unimportant: pd.Series) -> pd.Series:
 
 def extract(pages: DataFrame) -> DataFrame:
     """The article of every page, without menus, notices, adverts, forms, comments and markup.
+    Headings stay with the part of the page that they are in, also where every page has them.
 
     ``pages`` needs ``page_id``, ``url`` and ``html``; other columns are ignored.  Returns
     page_id, url, text (blocks in page order, two line feeds between them) and n_chars.  A

@@ -54,3 +54,32 @@ def test_text_repeated_over_a_site_is_its_template(spark):
     found = extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert {r["page_id"]: r["text"] for r in found} == {n: f"Story {n} of the town" for n in range(200)}
     assert extract(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def site(page, n=40, host="a.org"):
+    """Made-up pages that differ in their number alone."""
+    return [(i, f"http://{host}/{i}", page.format(n=i)) for i in range(n)]
+
+
+def extracted(spark, rows):
+    return {r["page_id"]: r["text"] for r in extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+
+
+def test_words_that_every_article_has_stay_in_it(spark):
+    for start, own in [("<article>By our staff", "By our staff"), ("<div class=post>Posted in News", "Posted in News"), ("<article><h2>What happened</h2>", "What happened"), ("<div class=post><h2>What happened</h2>", "What happened")]:
+        found = extracted(spark, site(f"<body>{start}<p>Event {{n}} in the town</p></div></article></body>"))
+        assert found == {i: f"{own}\n\nEvent {i} in the town" for i in range(40)}
+
+
+def test_templates_go_on_hosts_of_any_size_and_whatever_their_length(spark):
+    notice = "This long notice is the same on every page and longer than any of the stories. " * 3
+    page = f"<body><div class=x1>{notice}</div><div class=x2><p>Story {{n}}</p></div></body>"
+    for n in (2, 3, 29, 30, 60):
+        assert extracted(spark, site(page, n)) == {i: f"Story {i}" for i in range(n)}
+
+
+def test_copies_of_an_article_are_no_template(spark):
+    page = "<body><div class=x1>Our motto</div><div class=x2><p>{n}</p></div></body>"
+    stories = ["The one story that many pages copy"] * 50 + [f"Story {i}" for i in range(10)]
+    rows = [(i, f"http://a.org/{i}", page.format(n=s)) for i, s in enumerate(stories)]
+    assert extracted(spark, rows) == dict(enumerate(stories))
