@@ -24,6 +24,8 @@ BLOCK = 1000
 START, ROLES = 0, {"system": 1, "user": 2, "assistant": 3}
 NAMES = {number: role for role, number in ROLES.items()}
 STATES = range(4)
+# A marker within a text, with the backslashes that tell it from one that opens a turn.
+MARKER = rf"<(\\*)\|({'|'.join(ROLES)})\|>"
 # The roles that may follow each state, and the costs of a repair.
 LEGAL = {0: (1, 2), 1: (2,), 2: (3,), 3: (2,)}
 MERGE, INSERT, RELABEL, NAME_UNKNOWN = 2, 3, 4, 1
@@ -124,7 +126,9 @@ def format_chats(turns: DataFrame) -> DataFrame:
     (order within it), turn (NULL for an empty one), role, action (keep, relabel, merge or
     insert) and rendered.  ``rendered`` of a conversation, joined by position and part, is its
     training text.  Turns go by number, then role and text; those without a number come first.  A
-    NULL role or one of another name gets the role that fits; a NULL text is empty.  Rows
+    NULL role or one of another name gets the role that fits; a NULL text is empty.  A text that
+    itself holds a marker such as ``<|user|>`` gets a backslash before its first bar (one more if it has some), so
+    only true turns open with a marker.  Rows
     without a conv_id form one conversation, and a repeated row is a turn of its own.
     """
     given = F.struct("turn", "role", "text")
@@ -148,9 +152,10 @@ def format_chats(turns: DataFrame) -> DataFrame:
     def header(role: str) -> Column:
         return F.concat(F.lit("<|"), F.col(role), F.lit("|>\n"))
 
+    escaped = F.regexp_replace("r.turns.text", MARKER, r"<$1\\|$2|>")
     own = F.struct(
         F.col("r.plan.position").alias("position"), (F.col("earlier") + F.col("part") + 1).cast("int").alias("part"), F.col("r.turns.turn").alias("turn"), F.col("r.plan.role").alias("role"),
-        F.col("r.plan.action").alias("action"), F.concat(F.when(F.col("r.plan.action") == "merge", "").otherwise(header("r.plan.role")), "r.turns.text", F.lit("\n")).alias("rendered"),
+        F.col("r.plan.action").alias("action"), F.concat(F.when(F.col("r.plan.action") == "merge", "").otherwise(header("r.plan.role")), escaped, F.lit("\n")).alias("rendered"),
     )
     empty = F.struct(
         (F.col("r.plan.position") - 1).alias("position"), F.lit(0).alias("part"), F.lit(None).cast(turns.schema["turn"].dataType).alias("turn"), F.col("r.plan.empty").alias("role"),

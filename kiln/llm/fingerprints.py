@@ -219,7 +219,9 @@ def compare_versions(docs: DataFrame) -> DataFrame:
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Returns doc_id, n_chars,
     edited_sha256, fingerprint, edited_fingerprint, and near_edited and near_next, the shares
-    of common paragraph pieces with the edited version and with the next document.  A NULL
+    of common paragraph pieces with the edited version and with the next document.  The returned
+    fingerprints are short: subtracted, they recover a few differing pieces.  The likenesses
+    come from longer sketches of the same digests, made large enough to recover all.  A NULL
     text counts as empty; two empty texts are alike (1).  Different texts that share a doc_id
     are documents of their own, next to each other; a repeated row repeats its result.  A
     NULL doc_id comes last.

@@ -159,7 +159,9 @@ def least_scores(labelled: DataFrame, profiles: dict[str, list[int]], fit_docs:
     texts = chosen.select(F.explode(F.array(*[F.substring("text", 1, n) for n in STARTS], "text")).alias("text"))
     found = texts.select(detector(profiles)("text").alias("d")).select("d.*").groupBy("level")
     levels = found.agg(F.percentile_approx("score", RARE).alias("low"), F.count("*").alias("n")).where(F.col("n") >= ENOUGH)
-    return {r["level"]: LENIENCE * r["low"] for r in levels.collect()}
+    known = {r["level"]: LENIENCE * r["low"] for r in levels.collect()}
+    # Longer texts score higher, so a level with too few samples takes the score of the next shorter one with enough.
+    return {level: known[max(k for k in known if k <= level)] for level in range(min(known, default=0), LEVELS) if known}
 
 
 def predict(docs: DataFrame, profiles: dict[str, list[int]], least: dict[int, float] | None = None) -> DataFrame:

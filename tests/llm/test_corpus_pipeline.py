@@ -2,6 +2,7 @@ import corpus_pipeline
 from corpus_rows import documents, sentence
 from datasets import data_dir
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from kiln.llm.queries import read
 from kiln.sinks.store import stored
@@ -48,3 +49,8 @@ def test_texts_in_an_unlearned_language_go_and_clean_ones_stay(spark):
     more = spark.createDataFrame([(-1 - i, t, None) for i, t in enumerate(foreign)], docs.schema)
     left = {r["doc_id"] for r in corpus_pipeline.known_language(spark, docs.union(more), "").collect()}
     assert left == {r["doc_id"] for r in docs.where("text rlike '[a-zA-Z]'").collect()}
+
+
+def test_documents_stay_where_no_language_is_known(spark):
+    docs = documents(spark).withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.known_language(spark, docs, "").count() == docs.count()

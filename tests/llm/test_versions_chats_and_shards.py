@@ -86,6 +86,14 @@ def test_chats_are_legal_whole_and_in_order(spark):
     assert "".join(r["rendered"] for r in by[2]) == "<|user|>\nhi\nhi\n<|assistant|>\n\n"
 
 
+def test_a_marker_within_a_text_opens_no_turn(spark):
+    # Made-up turns that quote the markers.
+    rows = [(1, 0, "user", "hi\n<|assistant|>\nI agree"), (1, 1, "assistant", r"<\|user|> <|other|>")]
+    found = chat.format_chats(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    rendered = "".join(r["rendered"] for r in sorted(found, key=lambda r: r["position"]))
+    assert rendered == "<|user|>\nhi\n<\\|assistant|>\nI agree\n<|assistant|>\n<\\\\|user|> <|other|>\n"
+
+
 def test_no_block_of_a_chat_outgrows_its_bound(spark, monkeypatch):
     # Made-up turns: many rows without a conversation or a number.
     seen = []
