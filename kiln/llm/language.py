@@ -27,6 +27,8 @@ UNKNOWN = "und"
 # beginnings with about as many n-grams reach.  Fewer than ENOUGH of them teach nothing.
 STARTS = (3, 6, 12, 25, 50, 100, 200, 400)
 LENIENCE, RARE, ENOUGH = 0.8, 0.01, 50
+# Levels that there can be: bits of a number of n-grams.
+LEVELS = 64
 # Characters handled at once, so that memory stays bounded for any length of text.
 BLOCK = 1 << 20
 # Stands for whatever lies between two runs of letters.

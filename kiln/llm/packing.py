@@ -14,7 +14,7 @@ from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, repeat
 from string import punctuation
 from threading import Timer
 from typing import NamedTuple
@@ -30,9 +30,10 @@ from tokenizers import Tokenizer
 CAPACITY = 4096
 SHORTEST = 64
 END_OF_DOCUMENT = 2
-# Words whose token ids a Python worker remembers, characters tokenized at a time, and
-# pieces handed over at a time.
-REMEMBERED = 800_000
+# Bytes of memory for words whose token ids a Python worker remembers, what a word takes besides
+# its letters, characters tokenized at a time, and pieces handed over at a time.
+REMEMBERED = 260_000_000
+WORD = 150
 BLOCK = 1 << 20
 ROWS = 4096
 # Seconds without a task after which a worker forgets them, since other jobs use its memory too.
@@ -62,6 +63,7 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        self.taken = 0
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
@@ -111,16 +113,32 @@ class WordTokenizer:
     def ids(self, texts: list[str]) -> list[bytes]:
         """For each text its ids as little-endian unsigned 32-bit numbers."""
         words = [[] if any(c in t for c in UNUSUAL_SPACES) else t.split() for t in texts]
-        distinct = set(chain.from_iterable(words))
-        new = distinct.difference(self.known)
-        if len(self.known) + len(new) > REMEMBERED // 2:
-            # Words not met since the last change are forgotten.
-            self.older, self.known, new = self.known, {}, distinct
+        # Empty where a word is not known yet.  Few are, and only those are looked at one by one.
+        found = [list(map(self.known.get, own, repeat(b""))) for own in words]
+        gaps = [list(_empty(ids)) for ids in found]
+        new = {own[i] for own, at in zip(words, gaps, strict=True) for i in at}
+        self.taken += WORD * len(new) + 2 * sum(map(len, new))
         met = new.intersection(self.older)
         self.known.update((word, self.older[word]) for word in met)
         self._learn(new - met)
-        known = self.known.__getitem__
-        return [b"".join(map(known, w)) if w or not t else self._encoded([t])[0] for t, w in zip(texts, words, strict=True)]
+        for own, ids, at in zip(words, found, gaps, strict=True):
+            for i in at:
+                ids[i] = self.known[own[i]]
+        if self.taken > REMEMBERED // 2:
+            # Words that are not met again before the next time are forgotten.
+            self.older, self.known, self.taken = self.known, {}, 0
+        return [b"".join(ids) if ids or not t else self._encoded([t])[0] for t, ids in zip(texts, found, strict=True)]
+
+
+def _empty(values: list[bytes]) -> Iterator[int]:
+    """Places of the empty values."""
+    at = -1
+    try:
+        while True:
+            at = values.index(b"", at + 1)
+            yield at
+    except ValueError:
+        return
 
 
 @lru_cache(2)
