@@ -18,5 +18,8 @@ def pct(n: str, d: str) -> Column:
 
 
 def mean(total: Column, count: Column) -> Column:
-    """Unrounded mean as a double: the exact decimal sum divided by the count."""
-    return total.cast("double") / count.cast("double")
+    """Unrounded mean as a double.
+
+    The quotient is taken as a decimal of 20 places, so that equal means are equal doubles
+    whatever the sums and counts that they come from."""
+    return (total.cast("decimal(28,10)") / count.cast("decimal(14,0)")).cast("double")

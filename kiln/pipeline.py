@@ -28,9 +28,12 @@ from kiln.plans.cleaning import (
     parent_key_sets,
 )
 from kiln.plans.entities import DIMENSIONS, ENTITIES, FACTS
-from kiln.plans.marts import MARTS
-from kiln.sinks.store import AUDIT, Catalog
+from kiln.plans.marts import MART_FACTS, MART_KEYS, MARTS
+from kiln.plans.refresh import differences, refreshed
+from kiln.plans.reports import union_all
+from kiln.sinks.store import AUDIT, DELTA, Catalog
 from kiln.sources import landing as L
+from kiln.sources.csv_folder import data_files, folder_records
 
 
 class StoredSilver(FrozenSilver):
@@ -50,6 +53,25 @@ def _summary(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
 # Raw layer ---------------------------------------------------------------------
 
 
+def load_csv_folder(spark: SparkSession, folder: str, catalog: Catalog) -> DataFrame:
+    """Replace each entity's raw table with the records of its data files below ``folder``.
+
+    Files are read where they lie, whatever their size.  Entities without a data file keep their table;
+    all replaced ones become visible in one commit.  Returns the loaded records: table_name,
+    src_file (the path below ``folder``), src_line and values, the fields in the order of the entity's columns.
+    """
+    run_id = new_run()[0]
+    recs = folder_records(spark, folder)
+    delivered = [r["table_name"] for r in data_files(spark, folder).select("table_name").distinct().collect()]
+    for name in delivered:
+        catalog.write("raw", name, run_id, L.entity_rows(recs, name))
+    catalog.commit(run_id, [("raw", name, run_id) for name in delivered])
+    loaded = [
+        catalog.read("raw", name).select(F.lit(name).alias("table_name"), *POSITION, F.array(*ENTITIES[name].columns).alias("values")) for name in delivered
+    ]
+    return union_all(loaded or [spark.createDataFrame([], "table_name string, src_file string, src_line bigint, values array<string>")])
+
+
 def bronze_load(spark: SparkSession, landing: DataFrame, catalog: Catalog, run_id: str | None = None) -> DataFrame:
     """Replace each entity's raw table with the records of its delivered data files.
 
@@ -176,6 +198,66 @@ def gold_build(spark: SparkSession, catalog: Catalog) -> DataFrame:
     return _summary(spark, out, "mart_name string, row_count bigint")
 
 
+def refresh_marts(spark: SparkSession, catalog: Catalog) -> DataFrame:
+    """Bring every stored mart up to date with the clean rows merged in since it was stored.
+
+    Equal to building the marts anew, but works from the new rows and the entities they touch.  A mart
+    that has no new rows stays as it is; one that was never stored, or is older than the last full build of the clean tables, is built whole.  Each is
+    committed on its own, so a stopped refresh leaves all readable.  Returns mart_name, row_count, and
+    rows_added, rows_removed and rows_changed against the mart as it was.
+    """
+    run_id = new_run()[0]
+    log = [(r.layer, r.name, r.version) for r in catalog.history()]
+    at = {(layer, name): i for i, (layer, name, _) in enumerate(log)}
+    none = {n: catalog.read("clean", n).limit(0) for n in ENTITIES}
+
+    def merged(name: str, since: int, until: int) -> list[str]:
+        return [catalog.path(*entry) for entry in log[since:until] if entry[:2] == ("clean" + DELTA, name)]
+
+    out, rows_of = [], {}
+    for mart in MARTS.values():
+        place = at.get(("mart", mart.name), -1)
+        built = {n: at["clean", n] for n in ENTITIES}
+        after = {n: spark.read.parquet(catalog.path(*log[built[n]]), *merged(n, built[n], len(log))) for n in ENTITIES}
+        old = catalog.read("mart", mart.name) if place >= 0 else None
+        parts = {n: merged(n, place + 1, len(log)) for n in (*DIMENSIONS, *MART_FACTS[mart.name])}
+        for path in (p for paths in parts.values() for p in paths):
+            rows_of[path] = rows_of[path] if path in rows_of else spark.read.parquet(path).count()
+        if old is None or place < max(built.values()):
+            fresh = mart.build(FrozenSilver(after))
+        elif any(rows_of[p] for paths in parts.values() for p in paths):
+            new = {n: spark.read.parquet(*parts[n]) if parts.get(n) else none[n] for n in ENTITIES}
+            before = {n: spark.read.parquet(catalog.path(*log[built[n]]), *merged(n, built[n], place)) for n in ENTITIES}
+            fresh = refreshed(mart.name, old, before, new, after)
+        else:
+            out.append((mart.name, old.count(), 0, 0, 0))
+            continue
+        path = catalog.write("mart", mart.name, run_id, fresh.orderBy(*mart.order_columns()) if mart.order else fresh)
+        stored_now = spark.read.parquet(path)
+        changes = differences(stored_now.limit(0) if old is None else old, stored_now, MART_KEYS[mart.name]).first()
+        catalog.commit(run_id, [("mart", mart.name, run_id)])
+        out.append((mart.name, stored_now.count(), *changes))
+    return _summary(spark, out, "mart_name string, row_count bigint, rows_added bigint, rows_removed bigint, rows_changed bigint")
+
+
+def remove_replaced_versions(spark: SparkSession, catalog: Catalog) -> DataFrame:
+    """Delete the raw, clean and mart versions of this run that later ones replaced; audit records stay.
+
+    Returns one row per stored table: layer, table_name, row_count, versions_deleted and
+    versions_left, the replaced versions of this run that are still stored."""
+    removed = catalog.remove_replaced()
+    in_use = catalog.in_use()
+    rows = []
+    for layer, names in (("raw", ENTITIES), ("clean", ENTITIES), ("mart", MARTS)):
+        for name in names:
+            count = catalog.read(layer, name).count() if catalog.has(layer, name) else 0
+            left = sum(table[:2] == (layer, name) and table not in in_use for table in catalog.made)
+            rows.append((layer, name, count, removed.get((layer, name), 0), left))
+    audit = catalog.read_audit()
+    rows.append(("audit", AUDIT, 0 if audit is None else audit.count(), 0, 0))
+    return _summary(spark, rows, "layer string, table_name string, row_count bigint, versions_deleted bigint, versions_left bigint")
+
+
 def read_mart(catalog: Catalog, name: str) -> DataFrame:
     """A stored mart in its total order, which is the same on every read."""
     return catalog.read("mart", name).orderBy(*MARTS[name].total_order())

@@ -361,3 +361,22 @@ def silver_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     raws = read_raw(spark, tables_dir)
     pipeline.silver_build(spark, raws, catalog).collect()
     return pipeline.merge_deliveries(spark, raws, _landing(spark, tables_dir), catalog)
+
+
+def gold_incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the marts of the raw tables, merge the delivered files into the clean tables, and
+    bring the marts up to date from what changed."""
+    catalog = Catalog(spark, work_root(spark, "refresh"))
+    raws = read_raw(spark, tables_dir)
+    pipeline.silver_build(spark, raws, catalog).collect()
+    pipeline.gold_build(spark, catalog).collect()
+    pipeline.merge_deliveries(spark, raws, _landing(spark, tables_dir), catalog).collect()
+    return pipeline.refresh_marts(spark, catalog)
+
+
+def version_cleanup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the whole load twice into a fresh catalog, then delete the table versions that the second run replaced."""
+    catalog = Catalog(spark, work_root(spark, "cleanup"))
+    for _ in range(2):
+        pipeline.etl_run(spark, _landing(spark, tables_dir), catalog).collect()
+    return pipeline.remove_replaced_versions(spark, catalog)

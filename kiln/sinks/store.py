@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 
 COMMITS = "_commits"
 AUDIT = "rejected_rows"
+# Ends the layer name of parts that are merged into a table, until the next full build replaces them.
+DELTA = "_delta"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -84,6 +86,7 @@ class Catalog:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.made: list[tuple[str, str, str]] = []
 
     def path(self, layer: str, name: str, version: str) -> str:
         return f"{self.root}/{layer}/{name}/v={version}"
@@ -95,6 +98,7 @@ class Catalog:
         """Write ``df`` as a new, not yet visible version of ``layer.name``."""
         path = self.path(layer, name, version)
         df.write.mode("overwrite").parquet(path)
+        self.made.append((layer, name, version))
         return path
 
     def write_audit(self, run_id: str, table_name: str, records: DataFrame) -> None:
@@ -110,7 +114,8 @@ class Catalog:
         schema = "run_id string, layer string, name string, version string, committed_at timestamp"
         self.spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{self.root}/{COMMITS}")
 
-    def _log(self) -> list:
+    def history(self) -> list:
+        """All committed table versions in the order of their commits, with run_id, layer, name and version."""
         log = read_if_there(self.spark, f"{self.root}/{COMMITS}")
         if log is None:  # no commit yet
             return []
@@ -120,18 +125,18 @@ class Catalog:
     def versions(self) -> dict[tuple[str, str], str]:
         """The current version of every committed table, by ``(layer, name)``."""
         out: dict[tuple[str, str], str] = {}
-        for r in self._log():
+        for r in self.history():
             out[(r.layer, r.name)] = r.version
         return out
 
     def committed_runs(self, layer: str = "audit") -> list[str]:
-        return sorted({r.run_id for r in self._log() if r.layer == layer})
+        return sorted({r.run_id for r in self.history() if r.layer == layer})
 
     def parts(self, layer: str, name: str, since: tuple[str, str] | None = None) -> list[str]:
         """Committed versions of an append-only table, oldest first; with ``since``
         (a ``(layer, name)``), only those committed after that table's current version,
         so a full rebuild of the base supersedes the parts appended to the old one."""
-        log = self._log()
+        log = self.history()
         start = 0
         if since is not None:
             for i, r in enumerate(log):
@@ -144,6 +149,34 @@ class Catalog:
         paths = [self.path(layer, name, v) for v in self.parts(layer, name, since)]
         return self.spark.read.parquet(*paths) if paths else None
 
+    def in_use(self) -> set[tuple[str, str, str]]:
+        """Every (layer, name, version) that a reader can reach: current versions, and the parts merged into them."""
+        current: dict[tuple[str, str], list[str]] = {}
+        for r in self.history():
+            if not r.layer.endswith(DELTA):
+                current[r.layer, r.name] = [r.version]
+                if r.layer == "clean":  # a full build holds all that was merged before it
+                    for kind in ("clean", "raw"):
+                        current.pop((kind + DELTA, r.name), None)
+            else:
+                current.setdefault((r.layer, r.name), []).append(r.version)
+        return {(layer, name, version) for (layer, name), versions in current.items() for version in versions}
+
+    def remove_replaced(self) -> dict[tuple[str, str], int]:
+        """Delete the table versions that later ones replaced, and say how many of each (layer, name).
+
+        Only versions that this catalog object wrote itself are deleted; those of other sessions are
+        theirs to remove.  Audit records are never deleted.  No reader resolves a replaced version, so stopping halfway
+        leaves every current table whole, and the next call deletes the rest."""
+        in_use, removed = self.in_use(), {}
+        for table in dict.fromkeys(self.made):
+            if table not in in_use:
+                path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path(*table))
+                path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+                removed[table[:2]] = removed.get(table[:2], 0) + 1
+        self.made = [table for table in self.made if table in in_use]
+        return removed
+
     def has(self, layer: str, name: str) -> bool:
         return (layer, name) in self.versions()
 

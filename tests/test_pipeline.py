@@ -1,5 +1,6 @@
 """Layer runs: atomic refresh, append-only audit, marts, publishing and re-cleaning."""
 
+import os
 import uuid
 
 import pytest
@@ -9,6 +10,7 @@ from fixture_rows import raw_frames
 from kiln import pipeline
 from kiln.plans import checks
 from kiln.plans.entities import ENTITIES
+from kiln.plans.marts import MART_KEYS, MARTS
 from kiln.sinks.store import Catalog
 
 
@@ -105,3 +107,93 @@ def test_incremental_merge_equals_full_rebuild(spark, catalog):
     assert all(b == a for b, a in again.values())
     pipeline.silver_build(spark, raws, catalog).collect()
     assert pipeline.current_clean(catalog, "payments").count() == 3
+
+
+def delivered(spark, files):
+    rows = [(p, None, len(c.encode()), bytearray(c.encode())) for p, c in files.items()]
+    return spark.createDataFrame(rows, "file_path string, modified timestamp, n_bytes bigint, content binary")
+
+
+# Deliveries made up for the test.  The first brings new students, a second course and facts of
+# all kinds; the second lets a pass become a failure, fills a course not attempted and pays for a new month.
+DELIVERIES = [
+    {
+        "l/1/students/s.csv": "student_id,name,email,city,signup_date\n90,New One,n@example.com,Goa,2024-09-01\n91,No Pay,p@example.com,Pune,\n",
+        "l/1/enrollment/e.csv": "enrollment_id,student_id,course_id,enroll_date,status\n900,90,10,2024-09-02,active\n901,91,10,2024-09-02,dropped\n902,1,10,2025-01-01,active\n",
+        "l/1/assessment/a.csv": "assessment_id,student_id,course_id,score,attempt_date\n900,90,10,95.5,2024-09-03\n901,1,10,12,2020-01-01\n",
+        "l/1/payments/p.csv": "payment_id,student_id,course_id,amount,payment_date,method\n900,90,10,75,2024-09-03,Cash\n901,1,10,99.5,,upi\n",
+    },
+    {
+        "l/2/assessment/a.csv": "assessment_id,student_id,course_id,score,attempt_date\n910,90,10,20,2024-10-03\n911,91,10,71,\n",
+        "l/2/payments/p.csv": "payment_id,student_id,course_id,amount,payment_date,method\n910,91,10,60,2025-02-03,Cash\n",
+    },
+]
+
+
+def test_refreshed_marts_equal_rebuilt_ones(spark, catalog):
+    from sql_compare import same
+
+    raws = raw_frames(spark)
+    pipeline.silver_build(spark, raws, catalog).collect()
+    pipeline.gold_build(spark, catalog).collect()
+    old = {m: catalog.read("mart", m).collect() for m in MARTS}
+    for files in DELIVERIES:
+        pipeline.merge_deliveries(spark, raws, delivered(spark, files), catalog).collect()
+        found = {r.mart_name: r for r in pipeline.refresh_marts(spark, catalog).collect()}
+        new = {m: catalog.read("mart", m).collect() for m in MARTS}
+        silver = pipeline.stored_silver(catalog)
+        for name, mart in MARTS.items():
+            assert same(new[name], mart.build(silver).select(*new[name][0].__fields__).collect()), name
+
+            def by_key(rows, keys=MART_KEYS[name]):
+                return {tuple(r[k] for k in keys): r for r in rows}
+
+            was, now, r = by_key(old[name]), by_key(new[name]), found[name]
+            counts = len(now), len(now.keys() - was.keys()), len(was.keys() - now.keys()), sum(was[k] != now[k] for k in was.keys() & now.keys())
+            assert (r.row_count, r.rows_added, r.rows_removed, r.rows_changed) == counts, name
+        old = new
+    assert found["pass_fail_rate"].rows_changed == 1 and found["students_with_no_payments"].rows_removed == 1
+    versions = catalog.versions()
+    assert not any(r.rows_added or r.rows_removed or r.rows_changed for r in pipeline.refresh_marts(spark, catalog).collect())
+    assert catalog.versions() == versions
+
+
+def test_replaced_versions_go_and_current_tables_stay(spark, catalog):
+    raws = raw_frames(spark)
+    for _ in range(2):
+        pipeline.silver_build(spark, raws, catalog).collect()
+    pipeline.merge_deliveries(spark, raws, delivered(spark, DELIVERIES[0]), catalog).collect()
+    before = {n: pipeline.current_clean(catalog, n).count() for n in ENTITIES}
+    audit = catalog.read_audit().count()
+    other = Catalog(spark, catalog.root)
+    assert other.remove_replaced() == {}, "versions of another session are not touched"
+    found = {(r.layer, r.table_name): r for r in pipeline.remove_replaced_versions(spark, catalog).collect()}
+    assert all(found["clean", n].versions_deleted == 1 and found["clean", n].versions_left == 0 for n in ENTITIES)
+    assert {n: pipeline.current_clean(catalog, n).count() for n in ENTITIES} == before and catalog.read_audit().count() == audit
+    assert len(os.listdir(f"{catalog.root}/clean/students")) == 1
+    assert catalog.remove_replaced() == {}
+
+
+def test_a_folder_of_files_loads_like_a_table_of_them(spark, catalog, scratch):
+    from kiln.sources import landing as L
+
+    # Contents made up for the test, in a folder with odd characters in its name.
+    files = {
+        "a b/students/s+1%20.csv": 'email,student_id,name,city,signup_date\r\n x@example.com,1,"Lee, ""A""","multi\r\nline",1/5/2024\r\n\r\n,2,NA,,x\r\n',
+        "a b/students/s2.csv": 'student_id,name\n3,Pipe 5" wide\n4,b\n5,"' + "long, " * 300_000 + '"',
+        "a b/payments/empty.csv": "payment_id,amount\n",
+        "a b/misc/note.csv": "no,data\n1,2\n",
+        "a b/courses/note.txt": "no data",
+    }
+    for path, content in files.items():
+        os.makedirs(os.path.dirname(f"{scratch}/in/{path}"), exist_ok=True)
+        with open(f"{scratch}/in/{path}", "w", newline="") as out:
+            out.write(content)
+    expected = set()
+    recs = L.records(delivered(spark, files))
+    for name in ("students", "payments"):
+        expected |= {(name, r.src_file, r.src_line, tuple(r[c] for c in ENTITIES[name].columns)) for r in L.entity_rows(recs, name).collect()}
+    for _ in range(2):
+        found = pipeline.load_csv_folder(spark, f"{scratch}/in", catalog).collect()
+        assert len(found) == len(expected) == 5 and {(r.table_name, r.src_file, r.src_line, tuple(r["values"])) for r in found} == expected
+    assert catalog.has("raw", "payments") and not catalog.has("raw", "courses")
