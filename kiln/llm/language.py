@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kiln.llm.workers import give_back, giving_back
+
 # N-grams kept per profile, and the longest n-gram.
 PROFILE = 300
 LONGEST = 3
@@ -108,7 +110,7 @@ def fit_profiles(labelled: DataFrame, fit_docs: int = FIT_DOCS) -> dict[str, lis
                 codes, counts = _merged(*map(list, zip(*map(ngram_counts, texts), strict=True)))
                 yield pa.RecordBatch.from_pydict({"lang": [lang] * len(codes), "gram": codes, "n": counts.astype(np.int64)})
 
-    grams = chosen.select("lang", "text").mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    grams = chosen.select("lang", "text").mapInArrow(giving_back(count), "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
     profiles: dict[str, list[int]] = {}
     for r in sorted(grams.withColumn("place", place).where(F.col("place") <= PROFILE).collect(), key=lambda r: r["place"]):
@@ -145,7 +147,9 @@ def detector(profiles: dict[str, list[int]], least: dict[int, float] | None = No
 
     @F.pandas_udf("lang string, score double, level long")
     def detect(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([judge(t) for t in texts], columns=["lang", "score", "level"])
+        found = pd.DataFrame([judge(t) for t in texts], columns=["lang", "score", "level"])
+        give_back()
+        return found
 
     return detect
 

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from kiln.llm.components import connected_components
 from kiln.llm.shingles import mixed, shingles
+from kiln.llm.workers import giving_back
 from kiln.operators.keys import measure
 from kiln.sinks.store import stored
 
@@ -79,7 +80,7 @@ def band_keys(docs: DataFrame, words: int, similarity: float) -> DataFrame:
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        sketch, f"doc_id {kind}, n_shingles long, set_low long, set_high long, bands array<long>"
+        giving_back(sketch), f"doc_id {kind}, n_shingles long, set_low long, set_high long, bands array<long>"
     )
 
 
@@ -97,7 +98,7 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(sign, f"doc_id {kind}, bits array<long>, shingles binary")
+    return docs.select("doc_id", "text").mapInArrow(giving_back(sign), f"doc_id {kind}, bits array<long>, shingles binary")
 
 
 def may_be_similar(a: Column, b: Column, similarity: float) -> Column:

@@ -27,12 +27,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 from tokenizers import Tokenizer
 
+from kiln.llm.workers import give_back, giving_back
+
 CAPACITY = 4096
 SHORTEST = 64
 END_OF_DOCUMENT = 2
 # Bytes of memory for words whose token ids a Python worker remembers, what a word takes besides
 # its letters, characters tokenized at a time, and pieces handed over at a time.
-REMEMBERED = 260_000_000
+MEMORY = 260_000_000
 WORD = 150
 BLOCK = 1 << 20
 ROWS = 4096
@@ -59,7 +61,8 @@ class WordTokenizer:
     The ids of a text are then those of its words in a row, so each distinct word needs
     to be tokenized only once per worker."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, memory: int = MEMORY):
+        self.memory = memory
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
@@ -124,7 +127,7 @@ class WordTokenizer:
         for own, ids, at in zip(words, found, gaps, strict=True):
             for i in at:
                 ids[i] = self.known[own[i]]
-        if self.taken > REMEMBERED // 2:
+        if self.taken > self.memory // 2:
             # Words that are not met again before the next time are forgotten.
             self.older, self.known, self.taken = self.known, {}, 0
         return [b"".join(ids) if ids or not t else self._encoded([t])[0] for t, ids in zip(texts, found, strict=True)]
@@ -142,9 +145,9 @@ def _empty(values: list[bytes]) -> Iterator[int]:
 
 
 @lru_cache(2)
-def word_tokenizer(path: str) -> WordTokenizer:
+def word_tokenizer(path: str, memory: int) -> WordTokenizer:
     """The worker's own tokenizer for ``path``, which keeps what it has learned from task to task."""
-    return WordTokenizer(path)
+    return WordTokenizer(path, memory)
 
 
 _forgetting: list[Timer] = []
@@ -153,11 +156,16 @@ _forgetting: list[Timer] = []
 def forget_when_idle() -> None:
     """Drop the worker's tokenizers unless :func:`stay_awake` is called in time."""
     stay_awake()
-    _forgetting.append(Timer(IDLE, word_tokenizer.cache_clear))
+    _forgetting.append(Timer(IDLE, _forget))
     _forgetting[0].daemon = True
     _forgetting[0].start()
 
 
+def _forget() -> None:
+    word_tokenizer.cache_clear()
+    give_back()
+
+
 def stay_awake() -> None:
     while _forgetting:
         _forgetting.pop().cancel()
@@ -202,7 +210,7 @@ def sequences(documents: Iterable[tuple[object, bytes]], content: Callable[[byte
     yield from fitted(chain.from_iterable(classes.values()))
 
 
-def pack(docs: DataFrame, tokenizer_path: str, checksums: bool = False) -> DataFrame:
+def pack(docs: DataFrame, tokenizer_path: str, checksums: bool = False, memory: int = MEMORY) -> DataFrame:
     """The pieces of all documents with their places in sequences of ``CAPACITY`` tokens.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Each document is its
@@ -210,11 +218,12 @@ def pack(docs: DataFrame, tokenizer_path: str, checksums: bool = False) -> DataF
     token.  Returns doc_id, start and length (the piece's place in its document), ids (its
     tokens as little-endian unsigned 32-bit numbers), doc_tokens, sequence_id and offset (its
     place in the sequence, gapless from 0).  With ``checksums`` the ids stay in the tasks, and
-    ids_crc32, their CRC-32, is returned instead.  Rows that repeat a doc_id are documents of their own.
+    ids_crc32, their CRC-32, is returned instead.  ``memory`` bounds what each worker remembers of
+    words, in bytes; more saves time and changes no result.  Rows that repeat a doc_id are documents of their own.
     """
 
     def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[object, bytes]]:
-        tokenizer = word_tokenizer(tokenizer_path)
+        tokenizer = word_tokenizer(tokenizer_path, memory)
         end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
         for batch in batches:
             names, texts, size = [], [], 0
@@ -246,7 +255,7 @@ def pack(docs: DataFrame, tokenizer_path: str, checksums: bool = False) -> DataF
     long = pa.int64()
     ids = ("ids_crc32", long) if checksums else ("ids", pa.binary())
     columns = pa.schema([("doc_id", to_arrow_type(docs.schema["doc_id"].dataType)), ("start", long), ("length", long), ids, ("doc_tokens", long), ("sequence_id", long), ("offset", long)])
-    return docs.select("doc_id", "text").mapInArrow(packed, from_arrow_schema(columns))
+    return docs.select("doc_id", "text").mapInArrow(giving_back(packed), from_arrow_schema(columns))
 
 
 def _batch(rows: list[tuple], columns: pa.Schema) -> pa.RecordBatch:
