@@ -151,7 +151,8 @@ def detector(profiles: dict[str, list[int]], least: dict[int, float] | None = No
         give_back()
         return found
 
-    return detect
+    # Else a filter on the result would be moved before it, and every text judged twice, by two workers at once.
+    return detect.asNondeterministic()
 
 
 def least_scores(labelled: DataFrame, profiles: dict[str, list[int]], fit_docs: int = FIT_DOCS // 4) -> dict[int, float]:
