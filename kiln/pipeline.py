@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from kiln.operators import rules as R
 from kiln.operators.dedup import GROUP_ROWS
+from kiln.operators.keys import Measured, flag_members
 from kiln.operators.numbering import numbered
 from kiln.plans.cleaning import (
     POSITION,
@@ -24,13 +25,18 @@ from kiln.plans.cleaning import (
     FrozenSilver,
     audit_records,
     clean_entity,
+    deduplicate,
+    judged,
     new_run,
+    orphan_set,
     parent_key_sets,
+    prepare,
 )
-from kiln.plans.entities import DIMENSIONS, ENTITIES, FACTS
+from kiln.plans.entities import DIMENSIONS, ENTITIES, FACTS, ORPHAN_FLAGS
 from kiln.plans.marts import MART_FACTS, MART_KEYS, MARTS
 from kiln.plans.refresh import differences, refreshed
 from kiln.plans.reports import union_all
+from kiln.sinks import seen_keys
 from kiln.sinks.store import AUDIT, DELTA, Catalog
 from kiln.sources import landing as L
 from kiln.sources.csv_folder import data_files, folder_records
@@ -129,6 +135,7 @@ def _store_cleaned(catalog: Catalog, run_id: str, run_time, cleaned: Cleaned) ->
     name = cleaned.entity.name
     annotated = cleaned.annotated.persist(StorageLevel.MEMORY_AND_DISK)
     catalog.write("clean", name, run_id, R.survivors(annotated, cleaned.entity.columns))
+    seen_keys.write(catalog, name, run_id, annotated.select(F.col(cleaned.entity.key).alias(seen_keys.KEY)))
     catalog.write_audit(run_id, name, audit_records(R.hits(annotated, name, POSITION), run_id, run_time))
     stats = annotated.agg(
         F.coalesce(F.sum(GROUP_ROWS), F.lit(0)).alias("raw_rows"),
@@ -144,7 +151,7 @@ def store_cleaned(catalog: Catalog, cleaned: Cleaned) -> DataFrame:
     run_id, run_time = new_run()
     name = cleaned.entity.name
     _store_cleaned(catalog, run_id, run_time, cleaned)
-    catalog.commit(run_id, [("clean", name, run_id), ("audit", AUDIT, run_id)])
+    catalog.commit(run_id, [("clean", name, run_id), (seen_keys.LAYER, name, run_id), ("audit", AUDIT, run_id)])
     return catalog.read("clean", name)
 
 
@@ -165,7 +172,7 @@ def silver_build(spark: SparkSession, raws: Mapping[str, DataFrame], catalog: Ca
         stats[name] = _store_cleaned(catalog, run_id, run_time, clean_entity(raws[name], ENTITIES[name], pkeys))
     for frame in pkeys.values():
         frame.unpersist()
-    catalog.commit(run_id, [("clean", n, run_id) for n in ENTITIES] + [("audit", AUDIT, run_id)])
+    catalog.commit(run_id, [(layer, n, run_id) for n in ENTITIES for layer in ("clean", seen_keys.LAYER)] + [("audit", AUDIT, run_id)])
     rows = [(n, s.raw_rows, s.clean_rows, s.audit_records) for n, s in stats.items()]
     return _summary(spark, rows, "table_name string, raw_rows bigint, clean_rows bigint, audit_records bigint")
 
@@ -354,13 +361,14 @@ def _quarantined_for_parents(catalog: Catalog, entity) -> DataFrame:
     return typed.distinct()
 
 
-def merge_deliveries(spark: SparkSession, base_raws: Mapping[str, DataFrame], landing: DataFrame, catalog: Catalog) -> DataFrame:
+def merge_deliveries(spark: SparkSession, landing: DataFrame, catalog: Catalog) -> DataFrame:
     """Bring the committed clean tables up to date with newly delivered files.
 
-    Equal to cleaning old and new rows together, without rewriting untouched rows:
+    Equal to cleaning old and new rows together, without reading old raw rows or
+    rewriting untouched clean ones:
 
-    * a new row whose parsed key was already seen (in the base raw tables or an
-      earlier merge) is a silent duplicate, since earlier rows win;
+    * a new row whose parsed key is in the stored index of seen keys is a silent
+      duplicate, since earlier rows win;
     * the first new row per unseen key is judged by the same ordered rules, with
       foreign keys tested against the grown clean parents; its hits are appended
       to the audit table;
@@ -371,10 +379,6 @@ def merge_deliveries(spark: SparkSession, base_raws: Mapping[str, DataFrame], la
     commits all deltas together; merging the same files again adds nothing.
     Returns ``table_name, clean_rows_before, clean_rows_after``.
     """
-    from kiln.operators import keys as K
-    from kiln.plans.cleaning import deduplicate, orphan_set, prepare
-    from kiln.plans.entities import ORPHAN_FLAGS, RULES
-
     run_id, run_time = new_run()
     before = {n: current_clean(catalog, n).count() for n in ENTITIES}
     recs = L.records(landing).persist(StorageLevel.MEMORY_AND_DISK)
@@ -382,53 +386,42 @@ def merge_deliveries(spark: SparkSession, base_raws: Mapping[str, DataFrame], la
     pkeys = None
     for name in DIMENSIONS + FACTS:
         entity = ENTITIES[name]
-        seen_raw = base_raws[name].select(*entity.columns, *POSITION)
-        merged_raw = catalog.read_parts("raw_delta", name, since=("clean", name))
-        if merged_raw is not None:
-            seen_raw = seen_raw.unionByName(merged_raw)
-        arrived = L.entity_rows(recs, name, iso_dates=False)
-        new_raw = arrived.join(seen_raw.select(*POSITION).distinct(), list(POSITION), "left_anti")
-        seen_keys = prepare(seen_raw, entity).select(F.col(entity.key).alias("_seen")).distinct()
-        firsts = deduplicate(prepare(new_raw, entity), entity)
-        firsts = firsts.join(seen_keys, F.col(entity.key).eqNullSafe(F.col("_seen")), "left_anti")
-        rows = firsts
+        firsts = deduplicate(prepare(L.entity_rows(recs, name, iso_dates=False), entity), entity)
+        rows = seen_keys.unseen(catalog, name, firsts, entity.key)
         if name in FACTS and pkeys is None:
             parents = {n: spark.read.parquet(*_clean_paths(catalog, n, run_id)) for n in DIMENSIONS}
             pkeys = parent_key_sets(parents)
-        if entity.parent_refs:
-            orphans = orphan_set(rows, entity, pkeys)
-            for column, parent in entity.parent_refs:
-                one = K.Measured(orphans.frame.where(F.col("tag") == parent).select("ref"), orphans.rows)
-                rows = K.flag_members(rows, column, one.joinable(), ORPHAN_FLAGS[column])
-        annotated = R.apply_rules(rows, entity.columns, RULES[name]).persist(StorageLevel.MEMORY_AND_DISK)
+        annotated = judged(rows, rows, entity, pkeys).annotated.persist(StorageLevel.MEMORY_AND_DISK)
         delta = R.survivors(annotated, entity.columns)
         if entity.parent_refs:
             pending = _quarantined_for_parents(catalog, entity)
             held = current_clean(catalog, name).select(F.col(entity.key).alias("_held"))
             pending = pending.join(held, F.col(entity.key) == F.col("_held"), "left_anti")
-            orphans = orphan_set(pending, entity, pkeys)
-            for column, parent in entity.parent_refs:
-                one = K.Measured(orphans.frame.where(F.col("tag") == parent).select("ref"), orphans.rows)
-                pending = K.flag_members(pending, column, one.joinable(), ORPHAN_FLAGS[column])
-            admitted = pending.where(
-                ~F.coalesce(F.col(ORPHAN_FLAGS["student_id"]), F.lit(False)) & ~F.coalesce(F.col(ORPHAN_FLAGS["course_id"]), F.lit(False))
-            ).select(*entity.columns)
-            delta = delta.unionByName(admitted)
-        catalog.write("raw_delta", name, run_id, new_raw)
-        catalog.write("clean_delta", name, run_id, delta)
+            delta = delta.unionByName(_with_parents(pending, entity, pkeys))
+        catalog.write("clean" + DELTA, name, run_id, delta)
+        entries += [("clean" + DELTA, name, run_id), seen_keys.add(catalog, name, run_id, annotated.select(F.col(entity.key).alias(seen_keys.KEY)))]
         catalog.write_audit(run_id, name, audit_records(R.hits(annotated, name, POSITION), run_id, run_time))
         annotated.unpersist()
-        entries += [("raw_delta", name, run_id), ("clean_delta", name, run_id)]
     entries.append(("audit", AUDIT, run_id))
     catalog.commit(run_id, entries)
     recs.unpersist()
-    if pkeys:
-        for frame in pkeys.values():
-            frame.unpersist()
+    for frame in pkeys.values():
+        frame.unpersist()
     rows = [(n, before[n], current_clean(catalog, n).count()) for n in ENTITIES]
     return _summary(spark, rows, "table_name string, clean_rows_before bigint, clean_rows_after bigint")
 
 
+def _with_parents(rows: DataFrame, entity, parent_keys: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of a fact whose references all have a clean parent."""
+    orphans = orphan_set(rows, entity, parent_keys)
+    for column, parent in entity.parent_refs:
+        one = Measured(orphans.frame.where(F.col("tag") == parent).select("ref"), orphans.rows)
+        rows = flag_members(rows, column, one.joinable(), ORPHAN_FLAGS[column])
+    for column, _ in entity.parent_refs:
+        rows = rows.where(F.col(ORPHAN_FLAGS[column]).isNull())
+    return rows.select(*entity.columns)
+
+
 def _clean_paths(catalog: Catalog, name: str, run_id: str) -> list[str]:
     """Paths of a clean table's committed base and deltas plus this run's own delta."""
     versions = catalog.versions()

@@ -360,7 +360,7 @@ def silver_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     catalog = Catalog(spark, work_root(spark, "merge"))
     raws = read_raw(spark, tables_dir)
     pipeline.silver_build(spark, raws, catalog).collect()
-    return pipeline.merge_deliveries(spark, raws, _landing(spark, tables_dir), catalog)
+    return pipeline.merge_deliveries(spark, _landing(spark, tables_dir), catalog)
 
 
 def gold_incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -370,7 +370,7 @@ def gold_incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     raws = read_raw(spark, tables_dir)
     pipeline.silver_build(spark, raws, catalog).collect()
     pipeline.gold_build(spark, catalog).collect()
-    pipeline.merge_deliveries(spark, raws, _landing(spark, tables_dir), catalog).collect()
+    pipeline.merge_deliveries(spark, _landing(spark, tables_dir), catalog).collect()
     return pipeline.refresh_marts(spark, catalog)
 
 

@@ -155,9 +155,7 @@ class Catalog:
         for r in self.history():
             if not r.layer.endswith(DELTA):
                 current[r.layer, r.name] = [r.version]
-                if r.layer == "clean":  # a full build holds all that was merged before it
-                    for kind in ("clean", "raw"):
-                        current.pop((kind + DELTA, r.name), None)
+                current.pop((r.layer + DELTA, r.name), None)  # a full build holds all that was merged before it
             else:
                 current.setdefault((r.layer, r.name), []).append(r.version)
         return {(layer, name, version) for (layer, name), versions in current.items() for version in versions}

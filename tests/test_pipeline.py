@@ -94,7 +94,7 @@ def test_incremental_merge_equals_full_rebuild(spark, catalog):
     landing = spark.createDataFrame(
         [(p, None, len(c), bytearray(c.encode())) for p, c in files], "file_path string, modified timestamp, n_bytes bigint, content binary"
     )
-    first = {r.table_name: (r.clean_rows_before, r.clean_rows_after) for r in pipeline.merge_deliveries(spark, raws, landing, catalog).collect()}
+    first = {r.table_name: (r.clean_rows_before, r.clean_rows_after) for r in pipeline.merge_deliveries(spark, landing, catalog).collect()}
     recs = L.records(landing)
     full = clean_tables(
         {n: raws[n].unionByName(L.entity_rows(recs, n, iso_dates=False)) for n in ENTITIES}
@@ -103,7 +103,7 @@ def test_incremental_merge_equals_full_rebuild(spark, catalog):
         assert same(pipeline.current_clean(catalog, n).collect(), full.clean(n).collect()), n
     # Payment 20 is new; payment 30 is admitted now that student 98 exists.
     assert first["payments"] == (3, 5) and first["students"] == (3, 5) and first["courses"] == (2, 2)
-    again = {r.table_name: (r.clean_rows_before, r.clean_rows_after) for r in pipeline.merge_deliveries(spark, raws, landing, catalog).collect()}
+    again = {r.table_name: (r.clean_rows_before, r.clean_rows_after) for r in pipeline.merge_deliveries(spark, landing, catalog).collect()}
     assert all(b == a for b, a in again.values())
     pipeline.silver_build(spark, raws, catalog).collect()
     assert pipeline.current_clean(catalog, "payments").count() == 3
@@ -138,7 +138,7 @@ def test_refreshed_marts_equal_rebuilt_ones(spark, catalog):
     pipeline.gold_build(spark, catalog).collect()
     old = {m: catalog.read("mart", m).collect() for m in MARTS}
     for files in DELIVERIES:
-        pipeline.merge_deliveries(spark, raws, delivered(spark, files), catalog).collect()
+        pipeline.merge_deliveries(spark, delivered(spark, files), catalog).collect()
         found = {r.mart_name: r for r in pipeline.refresh_marts(spark, catalog).collect()}
         new = {m: catalog.read("mart", m).collect() for m in MARTS}
         silver = pipeline.stored_silver(catalog)
@@ -162,7 +162,7 @@ def test_replaced_versions_go_and_current_tables_stay(spark, catalog):
     raws = raw_frames(spark)
     for _ in range(2):
         pipeline.silver_build(spark, raws, catalog).collect()
-    pipeline.merge_deliveries(spark, raws, delivered(spark, DELIVERIES[0]), catalog).collect()
+    pipeline.merge_deliveries(spark, delivered(spark, DELIVERIES[0]), catalog).collect()
     before = {n: pipeline.current_clean(catalog, n).count() for n in ENTITIES}
     audit = catalog.read_audit().count()
     other = Catalog(spark, catalog.root)
