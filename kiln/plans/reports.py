@@ -24,6 +24,8 @@ from kiln.plans.entities import (
     STATUSES,
     Entity,
 )
+from kiln.sinks.store import Catalog
+
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
@@ -248,6 +250,18 @@ def run_metrics(hits: DataFrame) -> DataFrame:
     )
 
 
+def audit_history(catalog: Catalog) -> DataFrame:
+    """Audit records per committed run, table and reason; runs count from 1 in the order of their commits."""
+    runs = list(dict.fromkeys(r.run_id for r in catalog.history() if r.layer == "audit"))
+    spark = catalog.spark
+    numbers = spark.createDataFrame(list(enumerate(runs, start=1)), "run_no int, run_id string")  # one row per run
+    if not runs:
+        return spark.createDataFrame([], "run_no int, table_name string, reason string, run_at timestamp, action string, hits bigint")
+    counts = catalog.read_audit(runs).groupBy("run_id", "table_name", "reason").agg(F.max("timestamp").alias("run_at"), F.count(F.lit(1)).alias("hits"))
+    action = F.when(F.col("reason").isin(*REPAIR_REASONS), F.lit(REPAIR)).otherwise(F.lit(DROP)).alias("action")
+    return counts.join(numbers, "run_id").select("run_no", "table_name", "reason", "run_at", action, "hits")
+
+
 def row_accounting(silver: Silver) -> DataFrame:
     """Every raw row per table as a removed duplicate, a dropped row or a clean row."""
     frames = []

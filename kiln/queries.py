@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln import pipeline
-from kiln.plans import approx, checks, insights, marts, reports
+from kiln.plans import approx, checks, insights, lateness, marts, reports
 from kiln.plans.cleaning import (
+    POSITION,
     Silver,
     all_hits,
     audit_records,
@@ -22,7 +23,8 @@ from kiln.plans.cleaning import (
     shared,
     silver_from_tables,
 )
-from kiln.plans.entities import FACTS
+from kiln.plans.entities import ENTITIES, FACTS
+from kiln.sinks.declared import declare_tables, declared_tables
 from kiln.sinks.store import AUDIT, Catalog, work_root
 
 
@@ -337,8 +339,6 @@ def etl_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def audit_rerun_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean twice into one catalog: clean tables are replaced, audit records accumulate."""
-    from kiln.plans.entities import ENTITIES
-
     catalog = Catalog(spark, work_root(spark, "rerun"))
     raws = read_raw(spark, tables_dir)
     rows = []
@@ -349,6 +349,38 @@ def audit_rerun_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "run_no int, clean_rows bigint, audit_records_total bigint")
 
 
+def audit_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean the raw tables, then the same with the delivered files' rows added, and compare the audit records of both runs."""
+    from kiln.sources import landing
+
+    catalog = Catalog(spark, work_root(spark, "history"))
+    raws = read_raw(spark, tables_dir)
+    pipeline.silver_build(spark, raws, catalog).collect()
+    recs = landing.records(_landing(spark, tables_dir))
+    grown = {n: raws[n].select(*ENTITIES[n].columns, *POSITION).unionByName(landing.entity_rows(recs, n, iso_dates=False)) for n in ENTITIES}
+    pipeline.silver_build(spark, grown, catalog).collect()
+    return reports.audit_history(catalog)
+
+
+def layer_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Declare every table of a fresh catalog by name, load, clean and build marts, and describe what SQL users then read."""
+    catalog = Catalog(spark, work_root(spark, "declared"))
+    declare_tables(catalog)
+    run_id = new_run()[0]
+    for name, raw in read_raw(spark, tables_dir).items():
+        catalog.write("raw", name, run_id, raw.select(*ENTITIES[name].columns, *POSITION))
+    catalog.commit(run_id, [("raw", name, run_id) for name in ENTITIES])
+    pipeline.silver_build(spark, pipeline.raw_tables(spark, catalog), catalog).collect()
+    pipeline.gold_build(spark, catalog).collect()
+    return declared_tables(spark)
+
+
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per table and month, the share of clean rows delivered among rows of much later dates."""
+    raws = read_raw(spark, tables_dir)
+    return lateness.late_arrivals(raws, clean_tables(raws))
+
+
 def reclean_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaning clean tables again keeps every row and drops nothing."""
     return checks.reclean_stability(read_raw(spark, tables_dir))

@@ -5,8 +5,8 @@ runs the same cleaning plan as the batch layer against fixed clean parents:
 
 * deduplication is first-wins across the whole stream: within a batch the first
   row per key in arrival order is kept, and a key already seen in an earlier batch
-  makes the row a silent duplicate.  Seen keys (NULL included, as one key) are kept
-  in a state table with one partition per batch;
+  makes the row a silent duplicate.  Spark's keyed state store holds the first row of each
+  key (NULL included, as one key), so a batch looks up its own keys and reads no others;
 * the ordered rules run as in the batch layer, and the audit records are appended;
 * an optional per-batch summary (for example revenue per month) is written next
   to the clean rows, so a reader can fold all batches into a current answer.
@@ -23,18 +23,9 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.operators import keys as K
 from kiln.operators import rules as R
-from kiln.plans.cleaning import (
-    POSITION,
-    audit_records,
-    deduplicate,
-    new_run,
-    orphan_set,
-    prepare,
-)
-from kiln.plans.entities import ENTITIES, ORPHAN_FLAGS, RULES, Entity
-from kiln.sinks.store import read_if_there
+from kiln.plans.cleaning import POSITION, audit_records, judged, new_run, prepare
+from kiln.plans.entities import ENTITIES, Entity
 
 Summary = Callable[[DataFrame], DataFrame]
 
@@ -43,14 +34,20 @@ def _batch_path(root: str, part: str, batch_id: int) -> str:
     return f"{root}/{part}/batch={batch_id:012d}"
 
 
-def _earlier(spark: SparkSession, root: str, part: str, batch_id: int) -> DataFrame | None:
-    """Rows written by batches before ``batch_id`` (None before the first batch)."""
-    frame = read_if_there(spark, f"{root}/{part}")
-    return None if frame is None else frame.where(F.col("batch") < batch_id)
+def first_rows(rows: DataFrame, entity: Entity) -> DataFrame:
+    """The parsed rows of a stream that are the first of their key, each given out once.
+
+    Needs the output mode ``update``.  A key that a batch meets again is given out as well, so
+    those whose first row is from an earlier batch are left out: all rows of a batch
+    share its time, which a replayed batch keeps."""
+    came = prepare(rows, entity).withColumn("_came", F.current_timestamp())
+    first = F.min(F.struct("_came", *POSITION, *entity.columns)).alias("_first")
+    groups = came.groupBy(F.col(entity.key).alias("_key")).agg(first, F.max("_came").alias("_last"))
+    return groups.where(F.col("_first._came") == F.col("_last")).select("_first.*").drop("_came")
 
 
 class StreamCleaner:
-    """The foreachBatch handler that cleans one entity's raw rows batch by batch."""
+    """The foreachBatch handler that judges one entity's first rows batch by batch."""
 
     def __init__(self, entity: Entity, parent_keys: Mapping[str, DataFrame], root: str, summary: Summary | None = None):
         self.entity = entity
@@ -59,22 +56,9 @@ class StreamCleaner:
         self.summary = summary
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        entity, key = self.entity, self.entity.key
-        prepared = prepare(batch, entity)
-        firsts = deduplicate(prepared, entity)
-        seen = _earlier(spark, self.root, "seen", batch_id)
-        if seen is not None:
-            firsts = firsts.join(seen.select(F.col("key").alias("_seen_key")), F.col(key).eqNullSafe(F.col("_seen_key")), "left_anti")
-        firsts = firsts.persist()
-        firsts.select(F.col(key).alias("key")).write.mode("overwrite").parquet(_batch_path(self.root, "seen", batch_id))
-        rows = firsts
-        if entity.parent_refs:
-            orphans = orphan_set(rows, entity, self.parent_keys)
-            for column, parent in entity.parent_refs:
-                one = K.Measured(orphans.frame.where(F.col("tag") == parent).select("ref"), orphans.rows)
-                rows = K.flag_members(rows, column, one.joinable(), ORPHAN_FLAGS[column])
-        annotated = R.apply_rules(rows, entity.columns, RULES[entity.name]).persist()
+        entity = self.entity
+        rows = batch.persist()
+        annotated = judged(rows, rows, entity, self.parent_keys).annotated.persist()
         clean = R.survivors(annotated, entity.columns)
         clean.write.mode("overwrite").parquet(_batch_path(self.root, "clean", batch_id))
         run_id, run_time = new_run()
@@ -83,7 +67,7 @@ class StreamCleaner:
         if self.summary is not None:
             self.summary(clean).write.mode("overwrite").parquet(_batch_path(self.root, "summary", batch_id))
         annotated.unpersist()
-        firsts.unpersist()
+        rows.unpersist()
 
 
 def raw_schema(entity: Entity) -> str:
@@ -104,7 +88,9 @@ def run_cleaning_stream(
     entity = ENTITIES[entity_name]
     stream = spark.readStream.schema(raw_schema(entity)).option("maxFilesPerTrigger", files_per_batch).parquet(source)
     query = (
-        stream.writeStream.foreachBatch(StreamCleaner(entity, parent_keys, root, summary))
+        first_rows(stream, entity)
+        .writeStream.outputMode("update")
+        .foreachBatch(StreamCleaner(entity, parent_keys, root, summary))
         .option("checkpointLocation", f"{root.rstrip('/')}/_checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -114,7 +100,7 @@ def run_cleaning_stream(
 
 
 def read_part(spark: SparkSession, root: str, part: str) -> DataFrame:
-    """Everything the stream has written to ``part`` (clean, audit, seen or summary)."""
+    """Everything the stream has written to ``part`` (clean, audit or summary)."""
     return spark.read.parquet(f"{root.rstrip('/')}/{part}").drop("batch")
 
 

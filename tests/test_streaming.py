@@ -29,11 +29,11 @@ def test_payment_stream_matches_batch_across_restart(spark, scratch):
     out = f"{scratch}/out"
     S.run_cleaning_stream(spark, "payments", f"{src}/a*", pkeys, out, S.revenue_by_month)
     extra.coalesce(1).write.parquet(f"{src}/a999")
-    S.run_cleaning_stream(spark, "payments", f"{src}/a*", pkeys, out, S.revenue_by_month)
+    query = S.run_cleaning_stream(spark, "payments", f"{src}/a*", pkeys, out, S.revenue_by_month)
     got = S.read_part(spark, out, "clean").collect()
     want = clean_tables({**raws, "payments": payments}).payments.collect()
     assert same(got, want)
     monthly = S.fold_revenue_by_month(S.read_part(spark, out, "summary")).collect()
     assert same(monthly, monthly_revenue_summary(batch).collect())
     # Nine parsed ids and the single NULL key; the late duplicate adds none.
-    assert S.read_part(spark, out, "seen").count() == 10
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 10
