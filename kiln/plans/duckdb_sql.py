@@ -489,3 +489,27 @@ def _fk_rows() -> str:
 
 
 FOREIGN_KEY_INTEGRITY_SQL = _M + _fk_rows()
+
+BILLING_RECONCILIATION_SQL = (
+    _M
+    + """SELECT student_id, course_id, coalesce(e.n, 0) AS enrollments, coalesce(p.n, 0) AS payments,
+CAST(CASE WHEN e.n IS NULL THEN 0 ELSE c.price END AS DECIMAL(28,10)) AS amount_due,
+CAST(coalesce(p.paid, 0) AS DECIMAL(38,10)) AS amount_paid,
+CAST(coalesce(p.paid, 0) - CASE WHEN e.n IS NULL THEN 0 ELSE c.price END AS DECIMAL(38,10)) AS balance
+FROM (SELECT student_id, course_id, count(*) AS n FROM clean_enrollment GROUP BY ALL) e
+FULL JOIN (SELECT student_id, course_id, count(*) AS n, sum(amount) AS paid FROM clean_payments GROUP BY ALL) p USING (student_id, course_id)
+LEFT JOIN clean_courses c USING (course_id)"""
+)
+
+COURSE_RECOMMENDATIONS_SQL = (
+    _M
+    + """, members AS (SELECT course_id, list(DISTINCT student_id) AS who FROM clean_enrollment GROUP BY course_id),
+alike AS (SELECT a.course_id AS own, b.course_id AS other,
+1000000 * len(list_intersect(a.who, b.who)) // len(list_distinct(list_concat(a.who, b.who))) AS likeness
+FROM members a JOIN members b ON a.course_id <> b.course_id),
+scores AS (SELECT t.student_id, other AS course_id, CAST(sum(likeness) AS BIGINT) AS score
+FROM (SELECT DISTINCT student_id, course_id FROM clean_enrollment) t JOIN alike ON own = t.course_id
+WHERE (t.student_id, other) NOT IN (SELECT (student_id, course_id) FROM clean_enrollment) GROUP BY ALL)
+SELECT student_id, CAST(row_number() OVER (PARTITION BY student_id ORDER BY score DESC, course_id) AS INTEGER) AS rank, course_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 5"""
+)

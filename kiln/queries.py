@@ -217,6 +217,16 @@ def course_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.course_funnel(_silver(spark, tables_dir))
 
 
+def billing_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who still owes, who overpaid and who paid without being enrolled, per student and course."""
+    return insights.billing_reconciliation(_silver(spark, tables_dir, ("enrollment", "payments")))
+
+
+def course_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five courses that best match each student's own, judged by which courses the same students take."""
+    return insights.course_recommendations(_silver(spark, tables_dir, ("enrollment",)).enrollment)
+
+
 def signup_cohort_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many of each month's new students are active in each calendar month."""
     return insights.signup_cohort_activity(shared(_silver(spark, tables_dir), ("students", *FACTS)))
