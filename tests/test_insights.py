@@ -73,3 +73,20 @@ def test_marts_are_numbered_in_their_stated_order(spark):
     assert [r.row_no for r in found] == list(range(1, len(found) + 1))
     months = [r.row_key[0] for r in found]
     assert months == sorted(months, key=lambda m: (m is None, m))
+
+
+def test_recommendations_are_ranked_over_groups_and_parts(spark, monkeypatch):
+    """Students spread over several groups and courses over several parts still get the best of all courses."""
+    monkeypatch.setattr(insights, "GROUP_TAKES", 40)
+    monkeypatch.setattr(insights, "PART_PAIRS", 30)
+    monkeypatch.setattr(insights, "CELLS", 20)
+    taken = {s: {(s * k) % 11 for k in range(1, 2 + s % 4)} for s in range(60)}
+    alike = {(a, b): (a * b) % 5 for a in range(11) for b in range(11) if a != b and (a * b) % 5}
+    takes = spark.createDataFrame([(s, c) for s, own in taken.items() for c in own], "student_id bigint, course_id bigint")
+    likeness = spark.createDataFrame([(a, b, n) for (a, b), n in alike.items()], "course_id bigint, other_id bigint, likeness bigint")
+    want = set()
+    for s, own in taken.items():
+        scores = {o: sum(alike.get((c, o), 0) for c in own) for o in range(11) if o not in own}
+        best = sorted((-n, o) for o, n in scores.items() if n)[:3]
+        want |= {(s, rank, o, -n) for rank, (n, o) in enumerate(best, start=1)}
+    assert {tuple(r) for r in insights.best_matches(takes, likeness, 3).collect()} == want
