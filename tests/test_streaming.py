@@ -37,3 +37,15 @@ def test_payment_stream_matches_batch_across_restart(spark, scratch):
     assert same(monthly, monthly_revenue_summary(batch).collect())
     # Nine parsed ids and the single NULL key; the late duplicate adds none.
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 10
+
+
+def test_files_that_arrived_together_make_one_batch(spark, scratch):
+    raws = raw_frames(spark)
+    batch = clean_tables(raws)
+    pkeys = parent_key_sets({n: batch.clean(n) for n in DIMENSIONS})
+    write_arrivals(raws["payments"], f"{scratch}/arrivals", [2, 4, 7])
+    provider = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    query = S.run_cleaning_stream(spark, "payments", f"{scratch}/arrivals/a*", pkeys, f"{scratch}/out", files_per_batch=None)
+    assert [p["batchId"] for p in query.recentProgress if p["numInputRows"]] == [0]
+    assert same(S.read_part(spark, f"{scratch}/out", "clean").collect(), batch.payments.collect())
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == provider
