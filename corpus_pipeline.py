@@ -43,13 +43,12 @@ def one_of_each(docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> Dat
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents in one of the labelled languages, with ``lang`` as found in the text.
 
+    Every labelled document teaches both what its language looks like and how well a text in it scores.
     Without any labelled document no language can be told, and all documents stay as they are."""
-    # A quarter of the documents only teaches how well a text in a known language scores.
-    aside = F.pmod(F.xxhash64(F.lit("aside"), "doc_id"), F.lit(4)) == 0
-    profiles = language.fit_profiles(docs.where(~aside)) or language.fit_profiles(docs)
+    profiles = language.fit_profiles(docs, fit_docs=None)
     if not profiles:
         return docs
-    found = language.predict(docs, profiles, language.least_scores(docs.where(aside), profiles)).where(F.col("lang_pred") != language.UNKNOWN)
+    found = language.predict(docs, profiles, language.least_scores(docs)).where(F.col("lang_pred") != language.UNKNOWN)
     return found.withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 

@@ -9,7 +9,7 @@ profile's length where the profile lacks it.  The nearest profile wins.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
@@ -82,9 +82,11 @@ def top_grams(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return codes[np.lexsort((codes, -counts))][:PROFILE]
 
 
-def _chosen(labelled: DataFrame, fit_docs: int) -> DataFrame | None:
-    """About ``fit_docs`` labelled documents of each language, or None if there are none at all."""
+def _chosen(labelled: DataFrame, fit_docs: int | None) -> DataFrame | None:
+    """About ``fit_docs`` labelled documents of each language (None: every one), or None if there are none at all."""
     rows = labelled.where("lang is not null and text is not null").select("doc_id", "lang", "text")
+    if fit_docs is None:
+        return rows
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not sizes:
         return None
@@ -92,11 +94,11 @@ def _chosen(labelled: DataFrame, fit_docs: int) -> DataFrame | None:
     return rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
 
 
-def fit_profiles(labelled: DataFrame, fit_docs: int = FIT_DOCS) -> dict[str, list[int]]:
+def fit_profiles(labelled: DataFrame, fit_docs: int | None = FIT_DOCS) -> dict[str, list[int]]:
     """A profile for each ``lang`` of ``labelled``, from its ``text``.
 
     Of each language about ``fit_docs`` documents are read, chosen by a hash of
-    ``doc_id``; rows without language or text are left out.  Counting is spread over
+    ``doc_id``, or all of them with None; rows without language or text are left out.  Counting is spread over
     the cluster; the driver gets ``PROFILE`` n-grams per language.
     """
     chosen = _chosen(labelled, fit_docs)
@@ -155,17 +157,26 @@ def detector(profiles: dict[str, list[int]], least: dict[int, float] | None = No
     return detect.asNondeterministic()
 
 
-def least_scores(labelled: DataFrame, profiles: dict[str, list[int]], fit_docs: int = FIT_DOCS // 4) -> dict[int, float]:
+def _scores(labelled: DataFrame, profiles: dict[str, list[int]]) -> DataFrame:
+    """Level and score of each text and of its beginnings, since short texts score differently from long ones."""
+    texts = labelled.select(F.explode(F.array(*[F.substring("text", 1, n) for n in STARTS], "text")).alias("text"))
+    return texts.select(detector(profiles)("text").alias("d")).select("d.level", "d.score")
+
+
+def least_scores(labelled: DataFrame) -> dict[int, float]:
     """For each level of :func:`detector` the least score of a text in one of the known languages.
 
-    Learned from ``labelled`` documents and their beginnings, since short texts score differently
-    from long ones; ``profiles`` should come from other documents."""
-    chosen = _chosen(labelled, fit_docs)
-    if chosen is None:
+    Learned from all ``labelled`` documents and their beginnings: each half is judged by the profiles of the other."""
+    rows = _chosen(labelled, None).withColumn("half", F.pmod(F.xxhash64(F.lit("half"), "doc_id"), F.lit(2)))
+    found = []
+    for half in (0, 1):
+        profiles = fit_profiles(rows.where(F.col("half") != half), None)
+        if profiles:
+            found.append(_scores(rows.where((F.col("half") == half) & F.col("lang").isin(*profiles)), profiles))
+    if not found:
         return {}
-    texts = chosen.select(F.explode(F.array(*[F.substring("text", 1, n) for n in STARTS], "text")).alias("text"))
-    found = texts.select(detector(profiles)("text").alias("d")).select("d.*").groupBy("level")
-    levels = found.agg(F.percentile_approx("score", RARE).alias("low"), F.count("*").alias("n")).where(F.col("n") >= ENOUGH)
+    scores = reduce(DataFrame.unionByName, found).groupBy("level")
+    levels = scores.agg(F.percentile_approx("score", RARE).alias("low"), F.count("*").alias("n")).where(F.col("n") >= ENOUGH)
     known = {r["level"]: LENIENCE * r["low"] for r in levels.collect()}
     # Longer texts score higher, so a level with too few samples takes the score of the next shorter one with enough.
     return {level: known[max(k for k in known if k <= level)] for level in range(min(known, default=0), LEVELS) if known}

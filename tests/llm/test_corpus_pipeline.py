@@ -54,3 +54,11 @@ def test_texts_in_an_unlearned_language_go_and_clean_ones_stay(spark):
 def test_documents_stay_where_no_language_is_known(spark):
     docs = documents(spark).withColumn("lang", F.lit(None).cast("string"))
     assert corpus_pipeline.known_language(spark, docs, "").count() == docs.count()
+
+
+def test_every_labelled_document_teaches_its_language(spark):
+    """Made-up words in alphabets that one document each is labelled with."""
+    alphabets = (0x3B1, 0x430, 0x561, 0x5D0, 0x628, 0x905, 0xE01, 0x10D0, 0x1200, 0x3042, 0x30A2, 0xAC00)
+    rows = [(i, f"language-{i}", " ".join(chr(first + k % 7) * 3 for k in range(20))) for i, first in enumerate(alphabets)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    assert {tuple(r) for r in corpus_pipeline.known_language(spark, docs, "").collect()} == set(rows)
