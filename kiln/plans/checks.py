@@ -113,14 +113,14 @@ def reclean_stability(raws) -> DataFrame:
     from kiln.operators.rules import ALIVE, DROP, HITS, REPAIR
     from kiln.plans.cleaning import clean_tables
 
-    from kiln.sinks.store import cut_lineage
+    from kiln.sinks.store import stored
 
-    first = clean_tables(raws)
-    # The second pass starts from stored first-pass rows rather than re-deriving them.
-    again = clean_tables({n: cut_lineage(as_raw_text(c.annotated, c.entity.columns)) for n, c in first.cleaned.items()})
+    # The second pass and the count of clean rows start from stored first-pass rows rather than re-deriving them.
+    first = {n: stored(as_raw_text(c.annotated, c.entity.columns), "recleaned") for n, c in clean_tables(raws).cleaned.items()}
+    again = clean_tables(first)
     frames = []
     for name in ENTITIES:
-        one = first.cleaned[name].annotated.agg(F.count_if(F.col(ALIVE)).alias("clean_rows"))
+        one = first[name].agg(F.count(F.lit(1)).alias("clean_rows"))
         two = again.cleaned[name].annotated.agg(
             F.count_if(F.col(ALIVE)).alias("reclean_rows"),
             F.coalesce(F.sum(F.size(F.filter(HITS, lambda h: h["action"] == DROP))), F.lit(0)).cast("bigint").alias("reclean_drops"),
