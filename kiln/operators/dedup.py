@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 GROUP_ROWS = "_group_rows"
+# Rows that one task compares at a time to find copies.
+ROWS_PER_TASK = 1_000_000
 
 
 def keep_first(df: DataFrame, key: str, order: Sequence[str] = ("src_file", "src_line")) -> DataFrame:
@@ -28,3 +30,12 @@ def keep_first(df: DataFrame, key: str, order: Sequence[str] = ("src_file", "src
     first = F.min(F.struct(*[F.col(c) for c in (*order, *rest)])).alias("_first")
     grouped = df.groupBy(key).agg(first, F.count(F.lit(1)).alias(GROUP_ROWS))
     return grouped.select(*[F.col(f"_first.{c}").alias(c) if c != key else F.col(key) for c in df.columns], GROUP_ROWS)
+
+
+def distinct_rows(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``df`` without copies of rows, which all have the same ``key``.
+
+    The number of tasks follows the number of rows, so that a task's memory doesn't grow with the table:
+    text that repeats is so small once compressed that its size says little about it."""
+    tasks = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), df.count() // ROWS_PER_TASK + 1)
+    return df.repartition(tasks, *key).distinct()

@@ -4,7 +4,8 @@ All rows are made up for the tests."""
 
 from fixture_rows import ROWS
 
-from kiln.plans import checks
+from kiln.operators import dedup
+from kiln.plans import checks, reports
 from kiln.plans.entities import ENTITIES
 
 
@@ -23,6 +24,21 @@ def plan_of(df):
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_copies_are_left_out_before_rows_become_cells(spark, scratch):
+    report = reports.coerce_numeric_report(raw_tables(spark, scratch))
+    assert report.count() == sum(len(ENTITIES[n].numeric_columns) * len(rows) for n, rows in ROWS.items())
+    plan = plan_of(report)
+    assert "Aggregate" in plan and "Aggregate" not in plan[: plan.index("Generate")]
+
+
+def test_tasks_that_compare_rows_follow_their_number(spark, scratch, monkeypatch):
+    monkeypatch.setattr(dedup, "ROWS_PER_TASK", 1)
+    students = raw_tables(spark, scratch)["students"]
+    report = reports.coerce_dates_report({"students": students})
+    assert report.rdd.getNumPartitions() > 2 * len(ROWS["students"])
+    assert report.count() == len(ROWS["students"])
+
+
 def test_cleaning_again_starts_from_stored_rows(spark, scratch):
     stability = checks.reclean_stability(raw_tables(spark, scratch))
     assert not [f for f in stability.inputFiles() if scratch in f]
