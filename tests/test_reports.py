@@ -3,7 +3,9 @@
 All rows are made up for the tests."""
 
 from fixture_rows import ROWS
+from pyspark.sql import functions as F
 
+from kiln.functions import text
 from kiln.operators import dedup
 from kiln.plans import checks, reports
 from kiln.plans.entities import ENTITIES
@@ -43,3 +45,11 @@ def test_cleaning_again_starts_from_stored_rows(spark, scratch):
     stability = checks.reclean_stability(raw_tables(spark, scratch))
     assert not [f for f in stability.inputFiles() if scratch in f]
     assert all(r.clean_rows == r.reclean_rows > 0 and r.reclean_drops == 0 for r in stability.collect())
+
+
+def test_text_without_edge_space_is_not_trimmed(spark):
+    values = ["a", " a", "a　", "\x85a", "é ", "", "~a~", "a b", None]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    stripped = df.select(text.strip(F.col("v")).alias("s"))
+    assert [r.s for r in stripped.collect()] == [v and v.strip() for v in values]
+    assert "CASE WHEN" in plan_of(stripped)
