@@ -49,3 +49,15 @@ def test_files_that_arrived_together_make_one_batch(spark, scratch):
     assert [p["batchId"] for p in query.recentProgress if p["numInputRows"]] == [0]
     assert same(S.read_part(spark, f"{scratch}/out", "clean").collect(), batch.payments.collect())
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == provider
+
+
+def test_keys_are_only_counted_if_asked_for(spark, scratch):
+    raws = raw_frames(spark)
+    batch = clean_tables(raws)
+    pkeys = parent_key_sets({n: batch.clean(n) for n in DIMENSIONS})
+    write_arrivals(raws["payments"], f"{scratch}/arrivals", [4])
+    query = S.run_cleaning_stream(spark, "payments", f"{scratch}/arrivals/a*", pkeys, f"{scratch}/out", count_keys=False)
+    state = query.lastProgress["stateOperators"][0]
+    assert state["numRowsUpdated"] > 0 and state["numRowsTotal"] == 0
+    assert same(S.read_part(spark, f"{scratch}/out", "clean").collect(), batch.payments.collect())
+    assert spark.conf.get(S.COUNT_KEYS, None) is None
