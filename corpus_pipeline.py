@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from kiln.llm import exact, language, mixing, near, packing
 from kiln.llm.queries import MIXTURE, mixture_levels, read, tokenizer_path
+from kiln.llm.workers import small_batches
 from kiln.operators.keys import measure
 from kiln.sinks.store import stored
 
@@ -45,10 +46,12 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
     Every labelled document teaches both what its language looks like and how well a text in it scores.
     Without any labelled document no language can be told, and all documents stay as they are."""
-    profiles = language.fit_profiles(docs, fit_docs=None)
-    if not profiles:
-        return docs
-    found = language.predict(docs, profiles, language.least_scores(docs)).where(F.col("lang_pred") != language.UNKNOWN)
+    with small_batches(spark):
+        profiles = language.fit_profiles(docs, fit_docs=None)
+        if not profiles:
+            return docs
+        least = language.least_scores(docs)
+    found = language.predict(docs, profiles, least).where(F.col("lang_pred") != language.UNKNOWN)
     return found.withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 
@@ -59,7 +62,8 @@ def exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 def near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near copies."""
-    return one_of_each(docs, near.near_duplicates)
+    with small_batches(spark):
+        return one_of_each(docs, near.near_duplicates)
 
 
 def mixture(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -74,7 +78,8 @@ def mixture(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of all documents in training sequences."""
-    return packing.pack(docs, tokenizer_path(), memory=WORD_MEMORY)
+    with small_batches(spark):
+        return stored(packing.pack(docs, tokenizer_path(), memory=WORD_MEMORY), "sequences")
 
 
 STAGES = [
