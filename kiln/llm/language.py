@@ -105,12 +105,14 @@ def fit_profiles(labelled: DataFrame, fit_docs: int | None = FIT_DOCS) -> dict[s
     if chosen is None:
         return {}
 
+    columns = pa.schema([("lang", pa.string()), ("gram", pa.int64()), ("n", pa.int64())])  # else texts without letters give columns of no type
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             table = pa.table({"lang": batch["lang"], "text": batch["text"]}).to_pandas()
             for lang, texts in table.groupby("lang")["text"]:
                 codes, counts = _merged(*map(list, zip(*map(ngram_counts, texts), strict=True)))
-                yield pa.RecordBatch.from_pydict({"lang": [lang] * len(codes), "gram": codes, "n": counts.astype(np.int64)})
+                yield pa.RecordBatch.from_pydict({"lang": [lang] * len(codes), "gram": codes, "n": counts.astype(np.int64)}, schema=columns)
 
     grams = chosen.select("lang", "text").mapInArrow(giving_back(count), "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))

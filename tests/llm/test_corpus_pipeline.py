@@ -4,6 +4,7 @@ from datasets import data_dir
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from kiln.llm.language import fit_profiles
 from kiln.llm.queries import read
 from kiln.sinks.store import stored
 
@@ -62,3 +63,8 @@ def test_every_labelled_document_teaches_its_language(spark):
     rows = [(i, f"language-{i}", " ".join(chr(first + k % 7) * 3 for k in range(20))) for i, first in enumerate(alphabets)]
     docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
     assert {tuple(r) for r in corpus_pipeline.known_language(spark, docs, "").collect()} == set(rows)
+
+
+def test_a_language_whose_texts_have_no_letters_teaches_nothing(spark):
+    docs = spark.createDataFrame([(1, "a", "12 34"), (2, "b", "some words")], "doc_id long, lang string, text string").coalesce(1)
+    assert set(fit_profiles(docs, None)) == {"b"}
