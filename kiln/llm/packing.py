@@ -10,6 +10,7 @@ longest first, into the fullest sequence with room.
 
 from __future__ import annotations
 
+import os
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
@@ -26,6 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from kiln.llm.workers import give_back, giving_back
 
@@ -33,16 +35,19 @@ CAPACITY = 4096
 SHORTEST = 64
 END_OF_DOCUMENT = 2
 # Bytes of memory for words whose token ids a Python worker remembers, what a word takes besides
-# its letters, characters tokenized at a time, and pieces handed over at a time.
+# its letters, characters tokenized at a time, and pieces and tokens handed over at a time.
 MEMORY = 260_000_000
 WORD = 150
-BLOCK = 1 << 20
+BLOCK = 1 << 19
 ROWS = 4096
+TOKENS = 1 << 20
 # Seconds without a task after which a worker forgets them, since other jobs use its memory too.
 IDLE = 3
 # How the vocabulary marks a token that ends a word, and words tokenized in one line.
 WORD_END = "</w>"
 LINE = 100
+# The last letter up to which lower-casing in Python is all that the tokenizer does to a word of letters.
+LATIN = "\xff"
 # The tokenizer reads these as white space that str.split() does not, or the reverse.
 UNUSUAL_SPACES = ("\x1c", "\x1d", "\x1e", "\x1f")
 
@@ -64,6 +69,9 @@ class WordTokenizer:
     def __init__(self, path: str, memory: int = MEMORY):
         self.memory = memory
         self.tokenizer = Tokenizer.from_file(path)
+        # The same vocabulary for words that are normalized already, which takes half the time.
+        self.plain = Tokenizer(self.tokenizer.model)
+        self.plain.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, trim_offsets=False, use_regex=False)])
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
         self.taken = 0
@@ -75,13 +83,13 @@ class WordTokenizer:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
-    def _letters(self, words: list[str]) -> dict[str, bytes]:
+    def _letters(self, words: list[str], tokenizer: Tokenizer) -> dict[str, bytes]:
         """The ids of words of letters alone, tokenized many to a line and told apart by the
         tokens that end a word.  Where their number does not match, because lower-casing has
         split a word, each word of the line is tokenized alone."""
         lines = [words[i : i + LINE] for i in range(0, len(words), LINE)]
         out: dict[str, bytes] = {}
-        for line, encoding in zip(lines, self.tokenizer.encode_batch_fast([" ".join(line) for line in lines], add_special_tokens=False), strict=True):
+        for line, encoding in zip(lines, tokenizer.encode_batch_fast([" ".join(line) for line in lines], add_special_tokens=False), strict=True):
             ids = np.array(encoding.ids, "<u4")
             ends = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
             if len(ends) == len(line):
@@ -98,19 +106,27 @@ class WordTokenizer:
         Plain lists and dicts of texts keep Python's garbage collector idle, whose passes would take most of the time."""
         words = list(words)
         stems = [word.rstrip(punctuation) for word in words]
-        # The tokenizer lower-cases; for ASCII that is known to be the same here.
-        stems = [stem.lower() if stem.isascii() else stem for stem in stems]
-        new = {stem for stem in stems if stem not in self.known and stem.lower().isalpha()}
-        found = self._letters(list(new))
-        marks = list({word[len(stem) :] for word, stem in zip(words, stems, strict=True)})
-        mark_ids = dict(zip(marks, self._encoded(marks), strict=True))
+        marks = [word[len(stem) :] for word, stem in zip(words, stems, strict=True)]
+        mark_ids = dict.fromkeys(marks)
+        mark_ids = dict(zip(mark_ids, self._encoded(list(mark_ids)), strict=True))
+        latin = [stem.isascii() or max(stem) <= LATIN for stem in stems]
+        stems = [stem.lower() if own else stem for stem, own in zip(stems, latin, strict=True)]
+        found: dict[str, bytes] = {}
+        new: tuple[dict[str, None], dict[str, None]] = {}, {}
+        for stem, own in zip(stems, latin, strict=True):
+            if stem.isalpha() and (own or stem.lower().isalpha()):
+                if stem in self.known:
+                    found[stem] = self.known[stem]
+                else:
+                    new[own][stem] = None
+        found |= self._letters(list(new[False]), self.tokenizer)
+        found |= self._letters(list(new[True]), self.plain)
         alone = []
-        for word, stem in zip(words, stems, strict=True):
-            own = found.get(stem) or (self.known.get(stem) if stem.lower().isalpha() else None)
-            if own is None:
-                alone.append(word)
+        for word, stem, mark in zip(words, stems, marks, strict=True):
+            if stem in found:
+                self.known[word] = found[stem] + mark_ids[mark] if mark else found[stem]
             else:
-                self.known[word] = own + mark_ids[word[len(stem) :]]
+                alone.append(word)
         self.known.update(zip(alone, self._encoded(alone), strict=True))
 
     def ids(self, texts: list[str]) -> list[bytes]:
@@ -121,9 +137,10 @@ class WordTokenizer:
         gaps = [list(_empty(ids)) for ids in found]
         new = {own[i] for own, at in zip(words, gaps, strict=True) for i in at}
         self.taken += WORD * len(new) + 2 * sum(map(len, new))
-        met = new.intersection(self.older)
-        self.known.update((word, self.older[word]) for word in met)
-        self._learn(new - met)
+        # Looks up the few new words; a set's intersection with a dict would go through all that are remembered.
+        met = {word: self.older[word] for word in new if word in self.older}
+        self.known.update(met)
+        self._learn(new.difference(met))
         for own, ids, at in zip(words, found, gaps, strict=True):
             for i in at:
                 ids[i] = self.known[own[i]]
@@ -146,7 +163,10 @@ def _empty(values: list[bytes]) -> Iterator[int]:
 
 @lru_cache(2)
 def word_tokenizer(path: str, memory: int) -> WordTokenizer:
-    """The worker's own tokenizer for ``path``, which keeps what it has learned from task to task."""
+    """The worker's own tokenizer for ``path``, which keeps what it has learned from task to task.
+
+    Each core has a task of its own, so threads of the tokenizer would only take memory."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return WordTokenizer(path, memory)
 
 
@@ -210,6 +230,23 @@ def sequences(documents: Iterable[tuple[object, bytes]], content: Callable[[byte
     yield from fitted(chain.from_iterable(classes.values()))
 
 
+def placed(filled: Iterable[list[Piece]], first: int) -> Iterator[list[tuple]]:
+    """Pieces with their sequence's number, from ``first``, and their offset in it, a bounded number of pieces and tokens at a time."""
+    rows: list[tuple] = []
+    tokens = 0
+    for number, pieces in enumerate(filled, first):
+        offset = 0
+        for piece in pieces:
+            rows.append((*piece, number, offset))
+            offset += piece.length
+        tokens += offset
+        if len(rows) >= ROWS or tokens >= TOKENS:
+            yield rows
+            rows, tokens = [], 0
+    if rows:
+        yield rows
+
+
 def pack(docs: DataFrame, tokenizer_path: str, checksums: bool = False, memory: int = MEMORY) -> DataFrame:
     """The pieces of all documents with their places in sequences of ``CAPACITY`` tokens.
 
@@ -239,16 +276,7 @@ def pack(docs: DataFrame, tokenizer_path: str, checksums: bool = False, memory:
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stay_awake()
         first = TaskContext.get().partitionId() << 33
-        rows: list[tuple] = []
-        for number, pieces in enumerate(sequences(tokenized(batches), crc32 if checksums else bytes)):
-            offset = 0
-            for piece in pieces:
-                rows.append((*piece, first + number, offset))
-                offset += piece.length
-            if len(rows) >= ROWS:
-                yield _batch(rows, columns)
-                rows = []
-        if rows:
+        for rows in placed(sequences(tokenized(batches), crc32 if checksums else bytes), first):
             yield _batch(rows, columns)
         forget_when_idle()
 

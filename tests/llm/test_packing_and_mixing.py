@@ -43,6 +43,27 @@ def test_cut_pieces_fill_sequences():
     assert sum(p.length for s in full for p in s) > 0.995 * packing.CAPACITY * len(full)
 
 
+def test_new_words_are_looked_up_without_reading_all_remembered_ones():
+    class Remembered(dict):
+        def __iter__(self):
+            raise AssertionError("all remembered words were read")
+
+    tokenizer = packing.WordTokenizer(tokenizer_path())
+    text = "Größe, größe: ÉTÉ été's naïve. Ωmega ΟΔΟΣ, İx \xaa\xb5 word"
+    expected = tokenizer.ids([text, "another word"])
+    tokenizer.older, tokenizer.known = Remembered(tokenizer.known), {}
+    assert tokenizer.ids([text, "another word"]) == expected
+    whole = Tokenizer.from_file(tokenizer_path()).encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(expected[0], "<u4").tolist() == whole
+
+
+def test_long_pieces_are_handed_over_in_batches_of_bounded_size():
+    long = packing.CAPACITY
+    batches = list(packing.placed(([packing.Piece(i, 0, long, b"", long)] for i in range(1000)), 7))
+    assert [row[5] for rows in batches for row in rows] == list(range(7, 1007))
+    assert max(len(rows) * long for rows in batches) <= packing.TOKENS
+
+
 def test_a_shortage_goes_to_siblings_first(spark):
     # a/x has 10 of the 50 tokens that are its share; a/y takes the rest, and b keeps its own share.
     leaves = spark.createDataFrame([("a", "x", 10), ("a", "y", 500), ("b", "x", 290), ("b", "z", 200)], "top string, leaf string, tokens long")
